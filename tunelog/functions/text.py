@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 def fold_name(c: Column | str) -> Column:
     """Comparison key of a name: case-folded, decomposed, combining marks dropped."""
     c = F.col(c) if isinstance(c, str) else c
+    # reflect() evaluates eagerly, so never hand it a NULL; the outer when() restores it.
     folded = F.call_function(
-        "reflect", F.lit("com.ibm.icu.lang.UCharacter"), F.lit("foldCase"), c, F.lit(True)
+        "reflect", F.lit("com.ibm.icu.lang.UCharacter"), F.lit("foldCase"), F.coalesce(c, F.lit("")), F.lit(True)
     )
     decomposed = F.call_function(
         "reflect", F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), folded, F.lit(False)
