@@ -13,6 +13,7 @@ from tunelog.functions.parsing import (
     age_unreadable,
 )
 from tunelog.functions.text import fold_name, smallest_spelling
+from tunelog.functions.times import hour_of, utc_instant, utc_micros
 
 __all__ = [
     "age_unreadable",
@@ -27,4 +28,7 @@ __all__ = [
     "profile_user_id",
     "signup_date_unreadable",
     "smallest_spelling",
+    "hour_of",
+    "utc_instant",
+    "utc_micros",
 ]

@@ -118,14 +118,19 @@ def build_plays(kept: DataFrame, tracks: DataFrame, width: int = DEFAULT_WIDTH,
     )
 
 
-def build_users(profiles: DataFrame) -> DataFrame:
-    return profiles.select(
+def user_columns() -> list:
+    """The users columns as expressions over a raw profile row."""
+    return [
         profile_user_id("user_key").alias("user_id"),
         blank_to_null("gender").alias("gender"),
         parse_age("age_text").alias("age"),
         blank_to_null("country").alias("country"),
         parse_signup_date("signup_text").alias("signup_date"),
-    )
+    ]
+
+
+def build_users(profiles: DataFrame) -> DataFrame:
+    return profiles.select(*user_columns())
 
 
 def seq_width(scrobbles: DataFrame) -> int:
@@ -135,16 +140,33 @@ def seq_width(scrobbles: DataFrame) -> int:
     return chunk_width(span, scrobbles.sparkSession.sparkContext.defaultParallelism)
 
 
-def normalise(raw: RawInputs, limit: int | None = None, width: int | None = None) -> ListeningTables:
-    """Build the four tables. With ``limit``, only the first ``limit`` kept lines count."""
+def normalise(
+    raw: RawInputs, limit: int | None = None, width: int | None = None, materialise: bool = False
+) -> ListeningTables:
+    """Build the four tables. With ``limit``, only the first ``limit`` kept lines count.
+
+    With ``materialise``, the numbered kept lines and the two dimensions are
+    checkpointed (to ``spark.checkpoint.dir``) as they are built, so writing
+    the four tables scans and numbers the raw log once and survives lost
+    executors without recomputing from the raw files.
+    """
     w = width or seq_width(raw.scrobbles)
     kept = kept_lines(raw.scrobbles)
     numbered = None
     if limit is not None:
         numbered = capped(kept, limit, w)
+    elif materialise:
+        numbered = number_rows(kept, "seq", "play_id", w)
+    if materialise:
+        numbered = numbered.checkpoint(eager=True)
+    if numbered is not None:
         kept = numbered.drop("play_id")
     artists = build_artists(kept, w)
+    if materialise:
+        artists = artists.checkpoint(eager=True)
     tracks = build_tracks(kept, artists, w)
+    if materialise:
+        tracks = tracks.checkpoint(eager=True)
     plays = build_plays(kept, tracks, w, numbered=numbered)
     return ListeningTables(build_users(raw.profiles), artists, tracks, plays)
 

@@ -36,33 +36,42 @@ def chunk_width(span: int | None, parallelism: int, lo: int = 1 << 12, hi: int =
 
 def number_rows(
     df: DataFrame,
-    order_col: str,
+    order_col: str | Sequence[str],
     id_col: str,
     width: int = DEFAULT_WIDTH,
-    start: int = 1,
+    start: int | Column = 1,
+    chunk: Column | None = None,
 ) -> DataFrame:
-    """Add ``id_col`` numbering the rows start, start+1, ... in ascending ``order_col``.
+    """Add ``id_col`` numbering the rows start, start+1, ... in ascending order of ``order_col``.
 
-    The order column must be unique and non-NULL. Ids have no gaps and do not
-    depend on how the input is split into files or partitions.
+    ``order_col`` is one column (unique, non-NULL, numeric: it is cut into
+    chunks of ``width`` values) or several columns with an explicit ``chunk``
+    expression that never decreases along that order (for example the arrival
+    hour of an arrival-time order). Ids have no gaps and do not depend on how
+    the input is split into files or partitions. ``start`` may be a column
+    (a scalar subquery such as ``max(id) + 1``).
     """
-    chunk = "__chunk"
+    order = [order_col] if isinstance(order_col, str) else list(order_col)
+    bucket = "__chunk"
     local = "__local"
-    chunked = df.withColumn(chunk, F.floor(F.col(order_col) / F.lit(width)).cast("long"))
-    numbered = chunked.withColumn(local, F.row_number().over(W.partitionBy(chunk).orderBy(order_col)))
-    sizes = chunked.groupBy(chunk).agg(F.count(F.lit(1)).alias("__n"))
+    if chunk is None:
+        chunk = F.floor(F.col(order[0]) / F.lit(width)).cast("long")
+    chunked = df.withColumn(bucket, chunk)
+    numbered = chunked.withColumn(local, F.row_number().over(W.partitionBy(bucket).orderBy(*order)))
+    sizes = chunked.groupBy(bucket).agg(F.count(F.lit(1)).alias("__n"))
     # The chunk summary is one row per chunk; a global running sum over it is cheap.
     offsets = sizes.select(
-        chunk,
-        (F.sum("__n").over(W.orderBy(chunk).rowsBetween(W.unboundedPreceding, -1))).alias("__offset"),
+        bucket,
+        (F.sum("__n").over(W.orderBy(bucket).rowsBetween(W.unboundedPreceding, -1))).alias("__offset"),
     )
+    first = start if isinstance(start, Column) else F.lit(start)
     return (
-        numbered.join(offsets, chunk, "inner")
+        numbered.join(offsets, bucket, "inner")
         .withColumn(
             id_col,
-            (F.coalesce(F.col("__offset"), F.lit(0)) + F.col(local) + F.lit(start - 1)).cast("long"),
+            (F.coalesce(F.col("__offset"), F.lit(0)) + F.col(local) + first - F.lit(1)).cast("long"),
         )
-        .drop(chunk, local, "__offset")
+        .drop(bucket, local, "__offset")
     )
 
 

@@ -10,11 +10,18 @@ published tables instead, call the functions of :mod:`tunelog.plans` with a
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tunelog.model import RawInputs, tables_from_dir
-from tunelog.plans import audience, log_quality, reports
+from tunelog.model import ListeningTables, RawInputs, tables_from_dir
+from tunelog.operators import approx, erasure, feed, integrity
+from tunelog.operators import profiles as profiles_ops
+from tunelog.plans import audience, audience_script, log_quality, reports, warehouse
+from tunelog.session import fresh_dir
 from tunelog.sources.tables import read_table
+from tunelog.streaming.merge import merge_feed_batch, new_plays, publish_base
+from tunelog.streaming.store import FeedStore
 
 # Artist names used as defaults by the single-artist questions; any name works.
 DEFAULT_ARTIST = "Glass Collective"
@@ -186,3 +193,151 @@ def malformed_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
 def user_id_rule_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     raw = RawInputs.from_dir(spark, base_dir)
     return log_quality.user_id_rule_conflicts(raw.scrobbles, raw.profiles)
+
+
+# --- delivered log files ---------------------------------------------------------
+
+def parse_feed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feed.parse_feed_lines(read_table(spark, base_dir, "scrobble_feed"))
+
+
+def malformed_log_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feed.malformed_log_lines(read_table(spark, base_dir, "scrobble_feed"))
+
+
+def late_feed_lines(spark: SparkSession, base_dir: str, hours: float = 24.0) -> DataFrame:
+    return feed.late_feed_lines(read_table(spark, base_dir, "scrobble_feed"), hours)
+
+
+def redelivered_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feed.redelivered_files(read_table(spark, base_dir, "scrobble_feed"))
+
+
+def late_arriving_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feed.late_arriving_users(
+        read_table(spark, base_dir, "scrobble_feed"),
+        read_table(spark, base_dir, "profiles"),
+        read_table(spark, base_dir, "profile_changes"),
+    )
+
+
+def append_feed_batch(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
+    """Merge the whole feed into a store holding the base tables; returns the new plays."""
+    store = FeedStore(spark, store_root or fresh_dir(spark, "feed-store"))
+    if 0 not in store.committed_batches():
+        publish_base(store, tables_from_dir(spark, base_dir))
+    merge_feed_batch(store, read_table(spark, base_dir, "scrobble_feed"))
+    return new_plays(store)
+
+
+# --- profile versions ----------------------------------------------------------------
+
+def upsert_profile_changes(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Merge profile changes into users and publish the merged table at ``target`` (a new folder)."""
+    merged = profiles_ops.merge_profile_changes(
+        read_table(spark, base_dir, "profiles"), read_table(spark, base_dir, "profile_changes")
+    )
+    path = target or fresh_dir(spark, "users")
+    merged.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def profile_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiles_ops.profile_history(
+        read_table(spark, base_dir, "profiles"), read_table(spark, base_dir, "profile_changes")
+    )
+
+
+# --- erasures ------------------------------------------------------------------------
+
+def apply_erasures(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Apply every deletion request, write the reduced tables under ``target``, report the counts."""
+    before = tables_from_dir(spark, base_dir)
+    after = erasure.apply_erasures(before, read_table(spark, base_dir, "erasures"))
+    root = target or fresh_dir(spark, "erased")
+    for name, df in after.as_dict().items():
+        df.write.mode("errorifexists").parquet(f"{root}/{name}")
+    written = ListeningTables(**{n: spark.read.parquet(f"{root}/{n}") for n in after.as_dict()})
+    return erasure.erasure_summary(before, written)
+
+
+def erasure_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    return erasure.erasure_impact(tables_from_dir(spark, base_dir), read_table(spark, base_dir, "erasures"))
+
+
+# --- integrity -----------------------------------------------------------------------
+
+def duplicate_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    return integrity.duplicate_keys(tables_from_dir(spark, base_dir))
+
+
+def null_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    return integrity.null_keys(tables_from_dir(spark, base_dir))
+
+
+def orphan_references(spark: SparkSession, base_dir: str) -> DataFrame:
+    return integrity.orphan_references(tables_from_dir(spark, base_dir))
+
+
+def overlong_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    return integrity.overlong_values(tables_from_dir(spark, base_dir))
+
+
+# --- approximate answers ---------------------------------------------------------------
+
+def approx_listeners_per_artist(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_listeners_per_artist(tables_from_dir(spark, base_dir))
+
+
+def approx_top_tracks_by_listeners(spark: SparkSession, base_dir: str, k: int = 15) -> DataFrame:
+    return approx.approx_top_tracks_by_listeners(tables_from_dir(spark, base_dir), k)
+
+
+def approx_users_per_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_users_per_country(tables_from_dir(spark, base_dir))
+
+
+def approx_distinct_tracks_per_user(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_distinct_tracks_per_user(tables_from_dir(spark, base_dir))
+
+
+def plays_per_user_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.plays_per_user_quantiles(tables_from_dir(spark, base_dir))
+
+
+# --- jobs: staging, publishing -----------------------------------------------------------
+
+def normalise_listening_log(spark: SparkSession, base_dir: str, staged_root: str | None = None,
+                            limit: int | None = None) -> DataFrame:
+    return warehouse.normalise_listening_log(spark, base_dir, staged_root or fresh_dir(spark, "staged"), limit)
+
+
+def resume_from_staged(spark: SparkSession, base_dir: str, staged_root: str | None = None,
+                       limit: int | None = None) -> DataFrame:
+    return warehouse.resume_from_staged(spark, base_dir, staged_root or fresh_dir(spark, "staged"), limit)
+
+
+def staged_round_trip(spark: SparkSession, base_dir: str, staged_dir: str | None = None) -> DataFrame:
+    return warehouse.staged_round_trip(spark, tables_from_dir(spark, base_dir), staged_dir or fresh_dir(spark, "plays-tsv"))
+
+
+def build_listening_warehouse(spark: SparkSession, base_dir: str, work: str | None = None,
+                              database: str = "listening") -> DataFrame:
+    """Build or reuse, check, and publish when clean; returns the check report (never raises here)."""
+    root = work or fresh_dir(spark, "warehouse")
+    return warehouse.build_warehouse(
+        spark, base_dir, f"{root}/staged", database, f"{root}/report",
+        database_location=f"{root}/db", fail_on_violation=False,
+    )
+
+
+def publish_to_jdbc(spark: SparkSession, base_dir: str, url: str | None = None,
+                    properties: dict[str, str] | None = None) -> DataFrame:
+    """Load the four tables over JDBC; by default into an in-process Derby database."""
+    target = url or f"jdbc:derby:memory:tunelog_{uuid.uuid4().hex[:8]};create=true"
+    return warehouse.publish_to_jdbc(spark, tables_from_dir(spark, base_dir), target, properties)
+
+
+def answer_audience_questions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All nine audience questions, one row per answer row: (question, answer as JSON)."""
+    return audience_script.answer_all(tables_from_dir(spark, base_dir))

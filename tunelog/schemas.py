@@ -62,6 +62,6 @@ FEED = T.StructType(
         T.StructField("file_name", T.StringType()),
         T.StructField("line_no", T.LongType()),
         T.StructField("line", T.StringType()),
-        T.StructField("received_at", T.TimestampType()),
+        T.StructField("received_at", T.TimestampNTZType()),  # UTC wall-clock
     ]
 )
