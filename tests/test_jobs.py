@@ -116,3 +116,15 @@ def test_feed_quarantine(spark, sf0001):
     merge_feed_batch(store, read_table(spark, sf0001, "scrobble_feed"))
     quarantined = rows(store.read("quarantine").drop("batch"))
     assert quarantined == rows(queries.malformed_log_lines(spark, sf0001))
+
+
+def test_store_ignores_uncommitted_attempts(spark, sf0001):
+    store = FeedStore(spark, fresh_dir(spark, "test-feed"))
+    publish_base(store, tables_from_dir(spark, sf0001))
+    before = store.read("plays").count()
+    # A merge that stopped after writing its rows but before its commit marker.
+    stray = store.read("plays").limit(5).drop("batch")
+    store.write("plays", 1, store.new_attempt(), stray)
+    assert store.read("plays").count() == before
+    merge_feed_batch(store, read_table(spark, sf0001, "scrobble_feed"))
+    assert store.read("plays").where("batch = 1").count() == new_plays(store).count() > 0

@@ -102,6 +102,7 @@ def build_tracks(kept: DataFrame, artists: DataFrame, width: int = DEFAULT_WIDTH
     numbered = number_rows(first, "first_seq", "track_id", width)
     a = artists.select(F.col("artist_key").alias("a_key"), "artist_id")
     # An empty artist key is a key of its own (the NULL-key artist), so match NULL to NULL.
+    # A left join keeps every track once whatever the artists hold; ids resolve for every key.
     return numbered.join(a, numbered["first_artist_key"].eqNullSafe(a["a_key"]), "left").select(
         "track_id", "track_key", "track_name", "artist_id"
     )
@@ -110,7 +111,9 @@ def build_tracks(kept: DataFrame, artists: DataFrame, width: int = DEFAULT_WIDTH
 def build_plays(kept: DataFrame, tracks: DataFrame, width: int = DEFAULT_WIDTH, numbered: DataFrame | None = None) -> DataFrame:
     lines = numbered if numbered is not None else number_rows(kept, "seq", "play_id", width)
     t = tracks.select(F.col("track_key").alias("t_key"), "track_id")
-    return lines.join(t, lines["track_key"] == t["t_key"], "inner").select(
+    # Every kept key has exactly one track, so the left join keeps every line once, and
+    # the optimizer drops it (with the whole track dimension) when track_id is not used.
+    return lines.join(t, lines["track_key"] == t["t_key"], "left").select(
         "play_id",
         log_user_id("user_key").alias("user_id"),
         "track_id",

@@ -66,7 +66,7 @@ def number_rows(
     )
     first = start if isinstance(start, Column) else F.lit(start)
     return (
-        numbered.join(offsets, bucket, "inner")
+        numbered.join(offsets, bucket, "left")
         .withColumn(
             id_col,
             (F.coalesce(F.col("__offset"), F.lit(0)) + F.col(local) + first - F.lit(1)).cast("long"),
