@@ -128,3 +128,24 @@ def test_store_ignores_uncommitted_attempts(spark, sf0001):
     assert store.read("plays").count() == before
     merge_feed_batch(store, read_table(spark, sf0001, "scrobble_feed"))
     assert store.read("plays").where("batch = 1").count() == new_plays(store).count() > 0
+
+
+def test_warehouse_publishes_clean_tables(spark):
+    raw = tiny_raw(spark)
+    folder = fresh_dir(spark, "test-raw")
+    raw.scrobbles.write.parquet(f"{folder}/scrobbles.parquet")
+    raw.profiles.write.parquet(f"{folder}/profiles.parquet")
+    work = fresh_dir(spark, "test-wh")
+    report = warehouse.build_warehouse(spark, folder, f"{work}/staged", "wh_clean", f"{work}/report",
+                                       database_location=f"{work}/db")
+    assert report.count() == 20 and report.agg(F.sum("violations")).first()[0] == 0
+    from tunelog.sources.catalog import read_tables
+
+    published = read_tables(spark, "wh_clean")
+    expected = normalise(tiny_raw(spark))
+    for name in TABLE_ORDER:
+        assert rows(published.as_dict()[name]) == rows(expected.as_dict()[name])
+    # A second build reuses the stage and replaces the tables with equal ones.
+    warehouse.build_warehouse(spark, folder, f"{work}/staged", "wh_clean", f"{work}/report2",
+                              database_location=f"{work}/db")
+    assert rows(read_tables(spark, "wh_clean").plays) == rows(expected.plays)

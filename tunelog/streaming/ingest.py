@@ -55,7 +55,7 @@ def kept_feed_lines(feed: DataFrame) -> DataFrame:
     lines = feed.where(F.col("line") != "").dropDuplicates(["file_name", "line_no"])
     parts = F.split(F.col("line"), "\t", -1)
     six = lines.where(F.size(parts) == 6).select(
-        "file_name", "line_no", "received_at", *[parts[i].alias(n) for i, n in enumerate(RAW_LOG_FIELDS)]
+        "file_name", "line_no", "received_at", *[F.get(parts, i).alias(n) for i, n in enumerate(RAW_LOG_FIELDS)]
     )
     return six.where(~play_time_unreadable("played_text") & (F.col("track_key") != ""))
 
