@@ -13,7 +13,7 @@ from tunelog.plans import audience
 DEFAULT_ARTIST = "Glass Collective"
 
 
-def answer_all(t: ListeningTables, artist: str = DEFAULT_ARTIST, gender_artist: str = "Garden Quartet",
+def answer_all(t: ListeningTables, artist: str = DEFAULT_ARTIST, gender_artist: str = "Glass Collective",
                country: str = "Spain", country_artist: str = "Winter Horses") -> DataFrame:
     """(question, answer) rows; each answer row of each question rendered as JSON."""
     answers = {

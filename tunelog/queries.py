@@ -14,7 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunelog.model import ListeningTables, RawInputs, tables_from_dir
+from tunelog.model import ListeningTables, RawInputs, seq_width, tables_from_dir
 from tunelog.operators import approx, erasure, feed, integrity
 from tunelog.operators import profiles as profiles_ops
 from tunelog.plans import audience, audience_script, log_quality, reports, warehouse
@@ -25,7 +25,7 @@ from tunelog.streaming.store import FeedStore
 
 # Artist names used as defaults by the single-artist questions; any name works.
 DEFAULT_ARTIST = "Glass Collective"
-DEFAULT_GENDER_ARTIST = "Garden Quartet"
+DEFAULT_GENDER_ARTIST = "Glass Collective"
 DEFAULT_COUNTRY = "Spain"
 DEFAULT_COUNTRY_ARTIST = "Winter Horses"
 
@@ -167,11 +167,13 @@ def log_line_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def repeated_scrobbles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return log_quality.repeated_scrobbles(read_table(spark, base_dir, "scrobbles"))
+    scrobbles = read_table(spark, base_dir, "scrobbles")
+    return log_quality.repeated_scrobbles(scrobbles, width=seq_width(scrobbles))
 
 
 def out_of_order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return log_quality.out_of_order_lines(read_table(spark, base_dir, "scrobbles"))
+    scrobbles = read_table(spark, base_dir, "scrobbles")
+    return log_quality.out_of_order_lines(scrobbles, width=seq_width(scrobbles))
 
 
 def unparseable_play_times(spark: SparkSession, base_dir: str) -> DataFrame:

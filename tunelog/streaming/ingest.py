@@ -78,7 +78,7 @@ def latest_snapshot(spark: SparkSession, out: str) -> DataFrame | None:
 def start_plays_by_country(feed: DataFrame, users: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
     """Running plays per user country (complete snapshots), grouped case- and accent-insensitively."""
     plays = kept_feed_lines(feed).select(log_user_id("user_key").alias("user_id"))
-    profile = users.select("user_id", "country").distinct()
+    profile = users.distinct().select("user_id", "country")
     joined = plays.join(profile, "user_id", "inner")
     counts = joined.groupBy(fold_name("country").alias("country_key")).agg(
         F.min("country").alias("label"), F.count(F.lit(1)).alias("plays")
