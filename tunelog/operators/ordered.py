@@ -78,40 +78,46 @@ def number_rows(
 def previous_within(
     df: DataFrame,
     keys: Sequence[str],
-    order_col: str,
+    order_col: str | Sequence[str],
     value_cols: Sequence[str],
     prefix: str = "previous_",
     width: int = DEFAULT_WIDTH,
+    chunk: Column | None = None,
 ) -> DataFrame:
-    """Add the order value and ``value_cols`` of each row's predecessor in its key group.
+    """Add the order value(s) and ``value_cols`` of each row's predecessor in its key group.
 
     The predecessor is the row with the same ``keys`` and the greatest smaller
-    ``order_col`` (unique within a group). With no keys, the whole table is one
-    group. Adds ``prefix + order_col`` and ``prefix + c`` for each value column,
+    order, where the order is one unique numeric column or several columns
+    that together are unique within a group (then pass ``chunk``, an
+    expression that never decreases along that order). With no keys, the whole
+    table is one group. Adds ``prefix + c`` for each order and value column,
     NULL for a group's first row. A hot key is spread over its chunks.
     """
     keys = list(keys)
-    chunk = "__chunk"
-    carried = [order_col, *value_cols]
-    chunked = df.withColumn(chunk, F.floor(F.col(order_col) / F.lit(width)).cast("long"))
-    part = [*keys, chunk]
-    in_chunk = W.partitionBy(*part).orderBy(order_col)
+    order = [order_col] if isinstance(order_col, str) else list(order_col)
+    bucket = "__chunk"
+    carried = [*order, *[c for c in value_cols if c not in order]]
+    if chunk is None:
+        chunk = F.floor(F.col(order[0]) / F.lit(width)).cast("long")
+    chunked = df.withColumn(bucket, chunk)
+    part = [*keys, bucket]
+    in_chunk = W.partitionBy(*part).orderBy(*order)
     with_lag = chunked.select(
         "*",
         *[F.lag(c).over(in_chunk).alias(prefix + c) for c in carried],
         F.row_number().over(in_chunk).alias("__rn"),
     )
     # Last row of every (group, chunk): what the next chunk's first row looks back to.
-    last = F.max_by(F.struct(*[F.col(c).alias(c) for c in carried]), F.col(order_col))
+    last = F.max_by(F.struct(*[F.col(c).alias(c) for c in carried]), F.struct(*order))
     tails = chunked.groupBy(*part).agg(last.alias("__tail"))
     tails = tails.select(
         *keys,
-        chunk,
-        F.lag("__tail").over(W.partitionBy(*keys).orderBy(chunk)).alias("__before"),
+        bucket,
+        F.lag("__tail").over(W.partitionBy(*keys).orderBy(bucket)).alias("__before"),
     )
     joined = with_lag.alias("r").join(
         tails.alias("t"),
-        [F.col(f"r.{k}").eqNullSafe(F.col(f"t.{k}")) for k in keys] + [F.col(f"r.{chunk}") == F.col(f"t.{chunk}")],
+        [F.col(f"r.{k}").eqNullSafe(F.col(f"t.{k}")) for k in keys] + [F.col(f"r.{bucket}") == F.col(f"t.{bucket}")],
         "left",
     )
     first_in_chunk = F.col("r.__rn") == 1
