@@ -2,8 +2,10 @@
 
 Each takes a :class:`~tunelog.model.ListeningTables` bundle and returns a lazy
 DataFrame. Names, countries and genders compare case- and accent-insensitively
-(:func:`tunelog.functions.fold_name`). A play belongs to its *track's* artist,
-not the artist written on its log line.
+(:func:`tunelog.functions.fold_name`); the questions that match or group by a
+name take ``compare``, and :func:`tunelog.plans.common.exact` gives binary
+comparison instead. A play belongs to its *track's* artist, not the artist
+written on its log line.
 """
 
 from __future__ import annotations
@@ -26,24 +28,26 @@ def _listeners(plays: DataFrame) -> DataFrame:
     return plays.agg(F.count_distinct("user_id").alias("listeners"))
 
 
-def artist_listeners(t: ListeningTables, artist: str) -> DataFrame:
+def artist_listeners(t: ListeningTables, artist: str, compare=fold_name) -> DataFrame:
     """Distinct users who played any track of the artist(s) named ``artist``."""
-    tracks = tracks_of_artist_named(t, artist)
+    tracks = tracks_of_artist_named(t, artist, compare)
     return _listeners(t.plays.join(tracks, "track_id", "left_semi"))
 
 
-def artist_listeners_by_gender(t: ListeningTables, artist: str, gender: str = "f") -> DataFrame:
+def artist_listeners_by_gender(t: ListeningTables, artist: str, gender: str = "f", compare=fold_name) -> DataFrame:
     """As :func:`artist_listeners`, counting only users of ``gender``."""
-    tracks = tracks_of_artist_named(t, artist)
-    users = t.users.where(fold_name("gender") == fold_name(F.lit(gender))).select("user_id")
+    tracks = tracks_of_artist_named(t, artist, compare)
+    users = t.users.where(compare(F.col("gender")) == compare(F.lit(gender))).select("user_id")
     plays = t.plays.join(tracks, "track_id", "left_semi").join(users, "user_id", "left_semi")
     return _listeners(plays)
 
 
-def country_or_artist_users(t: ListeningTables, country: str = "Spain", artist: str = "Red Hot Chili Peppers") -> DataFrame:
+def country_or_artist_users(
+    t: ListeningTables, country: str = "Spain", artist: str = "Red Hot Chili Peppers", compare=fold_name
+) -> DataFrame:
     """Distinct users living in ``country`` or having played ``artist``; a NULL id counts once."""
-    residents = t.users.where(fold_name("country") == fold_name(F.lit(country))).select("user_id")
-    listeners = t.plays.join(tracks_of_artist_named(t, artist), "track_id", "left_semi").select("user_id")
+    residents = t.users.where(compare(F.col("country")) == compare(F.lit(country))).select("user_id")
+    listeners = t.plays.join(tracks_of_artist_named(t, artist, compare), "track_id", "left_semi").select("user_id")
     return residents.union(listeners).distinct().agg(F.count(F.lit(1)).alias("users"))
 
 
@@ -65,19 +69,19 @@ def users_above_mean_plays(t: ListeningTables) -> DataFrame:
     )
 
 
-def plays_by_country(t: ListeningTables) -> DataFrame:
+def plays_by_country(t: ListeningTables, compare=fold_name) -> DataFrame:
     """Plays per user country; NULL countries labelled 'UNKNOWN' after grouping."""
     joined = plays_per_user(t.plays).join(t.distinct_users().select("user_id", "country"), "user_id", "inner")
-    grouped = joined.groupBy(fold_name("country").alias("__k")).agg(
+    grouped = joined.groupBy(compare(F.col("country")).alias("__k")).agg(
         F.min("country").alias("__label"), F.sum("plays").alias("plays")
     )
     return grouped.select(label_or_unknown(F.col("__k").isNull(), F.col("__label")).alias("country"), "plays")
 
 
-def top_tracks_by_listeners(t: ListeningTables, k: int = 15) -> DataFrame:
+def top_tracks_by_listeners(t: ListeningTables, k: int = 15, compare=fold_name) -> DataFrame:
     """The ``k`` titles with the most distinct listeners, titles merged across tracks."""
     pairs = t.plays.select("track_id", "user_id").distinct()
-    titles = t.tracks.select("track_id", "track_name", fold_name("track_name").alias("__k"))
+    titles = t.tracks.select("track_id", "track_name", compare(F.col("track_name")).alias("__k"))
     joined = pairs.join(titles, "track_id", "inner")
     grouped = joined.groupBy("__k").agg(
         F.min("track_name").alias("track_name"), F.count_distinct("user_id").alias("listeners")

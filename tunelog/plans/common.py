@@ -34,9 +34,15 @@ def artist_of_track(t: ListeningTables) -> DataFrame:
     )
 
 
-def tracks_of_artist_named(t: ListeningTables, artist: str) -> DataFrame:
-    """(track_id) of every track whose artist's name equals ``artist`` up to case and accents."""
-    matching = t.artists.where(fold_name("artist_name") == fold_name(F.lit(artist))).select("artist_id")
+def exact(c: Column) -> Column:
+    """Binary comparison key: names equal only when identical."""
+    return c
+
+
+def tracks_of_artist_named(t: ListeningTables, artist: str, compare=fold_name) -> DataFrame:
+    """(track_id) of every track whose artist's name equals ``artist`` under ``compare``
+    (by default up to case and accents; pass :func:`exact` for binary comparison)."""
+    matching = t.artists.where(compare(F.col("artist_name")) == compare(F.lit(artist))).select("artist_id")
     return t.tracks.join(matching, "artist_id", "left_semi").select("track_id")
 
 
