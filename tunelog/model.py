@@ -23,6 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunelog import session
 from tunelog.functions import (
     blank_to_null,
     is_missing,
@@ -149,9 +150,9 @@ def normalise(
     """Build the four tables. With ``limit``, only the first ``limit`` kept lines count.
 
     With ``materialise``, the numbered kept lines and the two dimensions are
-    checkpointed (to ``spark.checkpoint.dir``) as they are built, so writing
-    the four tables scans and numbers the raw log once and survives lost
-    executors without recomputing from the raw files.
+    written as Parquet under the shared folder (``spark.checkpoint.dir``) as
+    they are built, so writing the four tables scans and numbers the raw log
+    once and survives lost executors without recomputing from the raw files.
     """
     w = width or seq_width(raw.scrobbles)
     kept = kept_lines(raw.scrobbles)
@@ -161,18 +162,25 @@ def normalise(
     elif materialise:
         numbered = number_rows(kept, "seq", "play_id", w)
     if materialise:
-        numbered = numbered.checkpoint(eager=True)
+        numbered = session.materialise(numbered, "kept-lines")
     if numbered is not None:
         kept = numbered.drop("play_id")
     artists = build_artists(kept, w)
     if materialise:
-        artists = artists.checkpoint(eager=True)
+        artists = session.materialise(artists, "artists")
     tracks = build_tracks(kept, artists, w)
     if materialise:
-        tracks = tracks.checkpoint(eager=True)
+        tracks = session.materialise(tracks, "tracks")
     plays = build_plays(kept, tracks, w, numbered=numbered)
     return ListeningTables(build_users(raw.profiles), artists, tracks, plays)
 
 
-def tables_from_dir(spark: SparkSession, base_dir: str, limit: int | None = None) -> ListeningTables:
-    return normalise(RawInputs.from_dir(spark, base_dir), limit=limit)
+def tables_from_dir(
+    spark: SparkSession, base_dir: str, limit: int | None = None, materialise: bool = False
+) -> ListeningTables:
+    """The four tables from the raw tables of ``base_dir``.
+
+    Lazy by default, for single questions; jobs that run several actions over
+    the tables pass ``materialise`` so the log is scanned and numbered once.
+    """
+    return normalise(RawInputs.from_dir(spark, base_dir), limit=limit, materialise=materialise)

@@ -227,7 +227,7 @@ def append_feed_batch(spark: SparkSession, base_dir: str, store_root: str | None
     """Merge the whole feed into a store holding the base tables; returns the new plays."""
     store = FeedStore(spark, store_root or fresh_dir(spark, "feed-store"))
     if 0 not in store.committed_batches():
-        publish_base(store, tables_from_dir(spark, base_dir))
+        publish_base(store, tables_from_dir(spark, base_dir, materialise=True))
     merge_feed_batch(store, read_table(spark, base_dir, "scrobble_feed"))
     return new_plays(store)
 
@@ -254,7 +254,7 @@ def profile_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def apply_erasures(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Apply every deletion request, write the reduced tables under ``target``, report the counts."""
-    before = tables_from_dir(spark, base_dir)
+    before = tables_from_dir(spark, base_dir, materialise=True)
     after = erasure.apply_erasures(before, read_table(spark, base_dir, "erasures"))
     root = target or fresh_dir(spark, "erased")
     for name, df in after.as_dict().items():

@@ -20,6 +20,18 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/tunelog-{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def materialise(df, purpose: str):
+    """Write ``df`` as Parquet in a new folder under the shared folder and read it back.
+
+    This cuts the lineage (a lost executor re-reads the files instead of
+    recomputing from the raw input) and computes the plan exactly once.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
