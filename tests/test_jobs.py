@@ -149,3 +149,21 @@ def test_warehouse_publishes_clean_tables(spark):
     warehouse.build_warehouse(spark, folder, f"{work}/staged", "wh_clean", f"{work}/report2",
                               database_location=f"{work}/db")
     assert rows(read_tables(spark, "wh_clean").plays) == rows(expected.plays)
+
+
+def test_erasures_replace_catalog_tables(spark):
+    raw = tiny_raw(spark)
+    folder = fresh_dir(spark, "test-raw")
+    raw.scrobbles.write.parquet(f"{folder}/scrobbles.parquet")
+    raw.profiles.write.parquet(f"{folder}/profiles.parquet")
+    # Made-up deletion requests: one artist twice under two ids, and a key that matches nothing.
+    requests = [(1, "artist", "a-z", dt.datetime(2010, 1, 1)), (2, "artist", "a-z", dt.datetime(2010, 1, 2)),
+                (3, "track", "no-such-track", dt.datetime(2010, 1, 3))]
+    spark.createDataFrame(requests, "request_id long, target_kind string, target_key string, requested_at timestamp_ntz") \
+        .write.parquet(f"{folder}/erasures.parquet")
+    summary = {r.table_name: (r.removed, r.remaining) for r in queries.apply_erasures(spark, folder, database="wh_erased").collect()}
+    assert summary == {"users": (0, 6), "artists": (1, 5), "tracks": (2, 5), "plays": (3, 7)}
+    from tunelog.sources.catalog import read_tables
+
+    published = read_tables(spark, "wh_erased")
+    assert (published.artists.count(), published.tracks.count(), published.plays.count()) == (5, 5, 7)

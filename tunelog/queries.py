@@ -252,14 +252,23 @@ def profile_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- erasures ------------------------------------------------------------------------
 
-def apply_erasures(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
-    """Apply every deletion request, write the reduced tables under ``target``, report the counts."""
+def apply_erasures(spark: SparkSession, base_dir: str, target: str | None = None,
+                   database: str | None = None) -> DataFrame:
+    """Apply every deletion request, write the reduced tables under ``target``, report the counts.
+
+    With ``database``, the reduced tables then replace that database's tables.
+    """
     before = tables_from_dir(spark, base_dir, materialise=True)
     after = erasure.apply_erasures(before, read_table(spark, base_dir, "erasures"))
     root = target or fresh_dir(spark, "erased")
     for name, df in after.as_dict().items():
         df.write.mode("errorifexists").parquet(f"{root}/{name}")
     written = ListeningTables(**{n: spark.read.parquet(f"{root}/{n}") for n in after.as_dict()})
+    if database:
+        from tunelog.sources.catalog import ensure_database, replace_tables
+
+        ensure_database(spark, database)
+        replace_tables(written, database)
     return erasure.erasure_summary(before, written)
 
 

@@ -62,8 +62,9 @@ def feed_hourly_plays(spark: SparkSession, base_dir: str, feed_source: str, max_
 
 
 def streaming_plays_by_country(spark: SparkSession, base_dir: str, feed_source: str,
-                               max_files_per_trigger: int | None = None) -> DataFrame:
-    work = fresh_dir(spark, "country")
+                               max_files_per_trigger: int | None = None, work: str | None = None) -> DataFrame:
+    """Run (or resume, when ``work`` holds an earlier run) the running plays-per-country stream."""
+    work = work or fresh_dir(spark, "country")
     users = tables_from_dir(spark, base_dir).users
     feed = ingest.read_feed_stream(spark, feed_source, max_files_per_trigger)
     ingest.start_plays_by_country(feed, users, f"{work}/out", f"{work}/checkpoint").awaitTermination()
