@@ -187,3 +187,35 @@ def shared_track_titles(t: ListeningTables) -> DataFrame:
         F.count_distinct("artist_id").alias("artists"),
     )
     return grouped.where(F.col("tracks") >= 2).select("track_name", "tracks", "artists")
+
+
+def plays_by_weekday_and_hour(t: ListeningTables) -> DataFrame:
+    """Listening rhythm: plays and listeners per ISO weekday (1 = Monday) and hour of the UTC play time."""
+    timed = t.plays.where(F.col("played_at").isNotNull())
+    return timed.groupBy(
+        (F.weekday("played_at") + 1).cast("int").alias("weekday"), F.hour("played_at").cast("int").alias("hour")
+    ).agg(F.count(F.lit(1)).alias("plays"), F.count_distinct("user_id").alias("listeners"))
+
+
+def user_sessions(t: ListeningTables, gap_minutes: int = 30, chunk_hours: int = 24) -> DataFrame:
+    """Listening sessions per user: a play more than ``gap_minutes`` after the user's previous play starts one.
+
+    Plays are ordered by (played_at, play_id) within each user; plays without a
+    time are left out. The look-back runs over time chunks, so a user with a
+    third of all plays is spread over many tasks.
+    """
+    from tunelog.functions import utc_micros
+    from tunelog.operators.ordered import previous_within
+
+    timed = t.plays.where(F.col("played_at").isNotNull() & F.col("user_id").isNotNull()).select(
+        "user_id", "play_id", "played_at", utc_micros("played_at").alias("__at")
+    )
+    chunk = F.floor(F.col("__at") / F.lit(chunk_hours * 3_600_000_000)).cast("long")
+    linked = previous_within(timed, ["user_id"], ["__at", "play_id"], [], prefix="__prev_", chunk=chunk)
+    starts = F.col("__prev___at").isNull() | (F.col("__at") - F.col("__prev___at") > F.lit(gap_minutes * 60_000_000))
+    per_user = linked.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("plays"), F.count(F.when(starts, 1)).alias("sessions")
+    )
+    return per_user.select(
+        "user_id", "plays", "sessions", F.round(F.col("plays") / F.col("sessions"), 4).alias("plays_per_session")
+    )

@@ -352,3 +352,13 @@ def publish_to_jdbc(spark: SparkSession, base_dir: str, url: str | None = None,
 def answer_audience_questions(spark: SparkSession, base_dir: str) -> DataFrame:
     """All nine audience questions, one row per answer row: (question, answer as JSON)."""
     return audience_script.answer_all(tables_from_dir(spark, base_dir))
+
+
+# --- listening behaviour ------------------------------------------------------------
+
+def plays_by_weekday_and_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.plays_by_weekday_and_hour(tables_from_dir(spark, base_dir))
+
+
+def user_sessions(spark: SparkSession, base_dir: str, gap_minutes: int = 30) -> DataFrame:
+    return reports.user_sessions(tables_from_dir(spark, base_dir), gap_minutes)
