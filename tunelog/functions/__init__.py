@@ -12,7 +12,7 @@ from tunelog.functions.parsing import (
     signup_date_unreadable,
     age_unreadable,
 )
-from tunelog.functions.text import fold_name, smallest_spelling
+from tunelog.functions.text import fold_name
 from tunelog.functions.times import hour_of, utc_instant, utc_micros
 
 __all__ = [
@@ -27,7 +27,6 @@ __all__ = [
     "play_time_unreadable",
     "profile_user_id",
     "signup_date_unreadable",
-    "smallest_spelling",
     "hour_of",
     "utc_instant",
     "utc_micros",

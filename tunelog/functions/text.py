@@ -25,9 +25,3 @@ def fold_name(c: Column | str) -> Column:
         "reflect", F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), folded, F.lit(False)
     )
     return F.when(c.isNotNull(), F.regexp_replace(decomposed, r"\p{Mn}", ""))
-
-
-def smallest_spelling(c: Column | str) -> Column:
-    """Aggregate: the group's smallest original spelling in code-point order."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.min(c)
