@@ -253,10 +253,12 @@ def profile_history(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- erasures ------------------------------------------------------------------------
 
 def apply_erasures(spark: SparkSession, base_dir: str, target: str | None = None,
-                   database: str | None = None) -> DataFrame:
+                   database: str | None = None, database_location: str | None = None) -> DataFrame:
     """Apply every deletion request, write the reduced tables under ``target``, report the counts.
 
-    With ``database``, the reduced tables then replace that database's tables.
+    With ``database``, the reduced tables then replace that database's tables
+    (a database created here lives at ``database_location``, by default beside
+    the reduced tables in the shared folder).
     """
     before = tables_from_dir(spark, base_dir, materialise=True)
     after = erasure.apply_erasures(before, read_table(spark, base_dir, "erasures"))
@@ -267,7 +269,7 @@ def apply_erasures(spark: SparkSession, base_dir: str, target: str | None = None
     if database:
         from tunelog.sources.catalog import ensure_database, replace_tables
 
-        ensure_database(spark, database)
+        ensure_database(spark, database, database_location or f"{root}/db")
         replace_tables(written, database)
     return erasure.erasure_summary(before, written)
 
