@@ -109,9 +109,22 @@ def build_tracks(kept: DataFrame, artists: DataFrame, width: int = DEFAULT_WIDTH
     )
 
 
-def build_plays(kept: DataFrame, tracks: DataFrame, width: int = DEFAULT_WIDTH, numbered: DataFrame | None = None) -> DataFrame:
+# Largest track dimension (rows) that the play join broadcasts once its size is known.
+BROADCAST_TRACK_ROWS = 1_000_000
+
+
+def build_plays(
+    kept: DataFrame,
+    tracks: DataFrame,
+    width: int = DEFAULT_WIDTH,
+    numbered: DataFrame | None = None,
+    broadcast_tracks: bool = False,
+) -> DataFrame:
     lines = numbered if numbered is not None else number_rows(kept, "seq", "play_id", width)
     t = tracks.select(F.col("track_key").alias("t_key"), "track_id")
+    if broadcast_tracks:
+        # Only when the caller has counted the dimension: the fact then keeps its partitioning.
+        t = F.broadcast(t)
     # Every kept key has exactly one track, so the left join keeps every line once, and
     # the optimizer drops it (with the whole track dimension) when track_id is not used.
     return lines.join(t, lines["track_key"] == t["t_key"], "left").select(
@@ -169,9 +182,12 @@ def normalise(
     if materialise:
         artists = session.materialise(artists, "artists")
     tracks = build_tracks(kept, artists, w)
+    small_tracks = False
     if materialise:
         tracks = session.materialise(tracks, "tracks")
-    plays = build_plays(kept, tracks, w, numbered=numbered)
+        # A count of the written dimension comes from file metadata; beyond the bound, shuffle-join.
+        small_tracks = tracks.count() <= BROADCAST_TRACK_ROWS
+    plays = build_plays(kept, tracks, w, numbered=numbered, broadcast_tracks=small_tracks)
     return ListeningTables(build_users(raw.profiles), artists, tracks, plays)
 
 
