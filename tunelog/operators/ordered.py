@@ -58,6 +58,7 @@ def number_rows(
         chunk = F.floor(F.col(order[0]) / F.lit(width)).cast("long")
     chunked = df.withColumn(bucket, chunk)
     numbered = chunked.withColumn(local, F.row_number().over(W.partitionBy(bucket).orderBy(*order)))
+    # Counted with a map-side partial aggregate: only one row per chunk and task is shuffled.
     sizes = chunked.groupBy(bucket).agg(F.count(F.lit(1)).alias("__n"))
     # The chunk summary is one row per chunk; a global running sum over it is cheap.
     offsets = sizes.select(
