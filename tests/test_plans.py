@@ -21,3 +21,14 @@ def test_no_python_udf(spark, sf0001, name):
 def test_scan_prunes_columns(spark, sf0001):
     text = plan(queries.log_line_summary(spark, sf0001))
     assert "artist_name" not in text.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_kept_line_filter_reaches_scan(spark, sf0001):
+    text = plan(queries.mean_plays_per_user(spark, sf0001))
+    assert "PushedFilters: [IsNotNull(track_key), Not(EqualTo(track_key,))]" in text
+
+
+def test_unused_ids_are_pruned(spark, sf0001):
+    # The mean needs neither play_id nor track_id, so no numbering window (per seq chunk) is planned.
+    text = plan(queries.mean_plays_per_user(spark, sf0001))
+    assert "row_number" not in text.split("HashAggregate(keys=[user_id")[1]
