@@ -46,3 +46,21 @@ def test_matches_sequential_model(spark, lines, gap):
     assert sorted(tuple(r) for r in t.artists.collect()) == want_artists
     assert sorted(tuple(r) for r in t.tracks.collect()) == want_tracks
     assert sorted((r.play_id, r.user_id, r.track_id) for r in t.plays.collect()) == want_plays
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.integers(0, 9)), min_size=0, max_size=60),
+    st.integers(min_value=1, max_value=9),
+)
+def test_previous_within_matches_brute_force(spark, rows, width):
+    from tunelog.operators.ordered import previous_within
+
+    data = [(i * 2 + 1, k, v) for i, (k, v) in enumerate(rows)]
+    df = spark.createDataFrame(data, "seq long, k string, v long").repartition(4)
+    got = {r.seq: (r.previous_seq, r.previous_v) for r in previous_within(df, ["k"], "seq", ["v"], width=width).collect()}
+    last, want = {}, {}
+    for s, k, v in data:
+        want[s] = last.get(k, (None, None))
+        last[k] = (s, v)
+    assert got == want

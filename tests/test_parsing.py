@@ -58,3 +58,15 @@ def test_fold_name(spark):
     # Case and accents fold away; spaces and other characters still count.
     got = values(spark, fold_name, ["Beyoncé", "BEYONCE", "Straße", "The  Band ", "Mörul", None])
     assert got == ["beyonce", "beyonce", "strasse", "the  band ", "morul", None]
+
+
+def test_feed_delays_ignore_session_zone(spark, sf0001):
+    from tunelog import queries
+
+    utc = sorted((r.file_name, r.line_no, r.delay_hours) for r in queries.late_feed_lines(spark, sf0001).collect())
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        other = sorted((r.file_name, r.line_no, r.delay_hours) for r in queries.late_feed_lines(spark, sf0001).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc == other and len(utc) > 0
