@@ -151,10 +151,15 @@ def build_users(profiles: DataFrame) -> DataFrame:
 
 
 def seq_width(scrobbles: DataFrame) -> int:
-    """Chunk width for ordered numbering, sized from the span of ``seq`` (one small aggregate)."""
-    row = scrobbles.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
-    span = None if row is None or row["lo"] is None else row["hi"] - row["lo"] + 1
-    return chunk_width(span, scrobbles.sparkSession.sparkContext.defaultParallelism)
+    """Chunk width for ordered numbering, sized from the number of log lines.
+
+    On a Parquet scan the row count comes from file footers, so sizing costs
+    no pass over the data. ``seq`` is unique, so a chunk never holds more
+    rows than its width whatever the gaps; gaps only leave some chunks
+    sparse, and only non-empty chunks reach the chunk summary.
+    """
+    rows = scrobbles.count()
+    return chunk_width(rows, scrobbles.sparkSession.sparkContext.defaultParallelism)
 
 
 def normalise(
