@@ -14,6 +14,7 @@ from bisect import bisect_right
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -181,11 +182,17 @@ def redact(text: str) -> str:
     return "".join([*parts, text[at:]])
 
 
-def redact_documents(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` with personal data in ``text_col`` replaced by its kind; all other columns and NULL texts stay."""
+def redact_documents(docs: DataFrame, text_col: str = "text", length_col: str | None = None) -> DataFrame:
+    """``docs`` with personal data in ``text_col`` replaced by its kind; NULL texts and other columns stay.
+
+    With ``length_col``, that column gets the new number of characters.
+    """
 
     @F.pandas_udf("string")
-    def clean(column):
+    def clean(column: pd.Series) -> pd.Series:
         return column.map(redact, na_action="ignore")
 
-    return docs.withColumn(text_col, clean(F.col(text_col)))
+    redacted = docs.withColumn(text_col, clean(F.col(text_col)))
+    if length_col:
+        redacted = redacted.withColumn(length_col, F.char_length(text_col).cast("long"))
+    return redacted.select(*[F.col(f"`{c}`") for c in docs.columns])

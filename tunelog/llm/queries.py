@@ -12,7 +12,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunelog.llm import byte_pairs, exact_copies, packing, page_text, private_data, sharding
+from tunelog.llm import (
+    byte_pairs,
+    chat_turns,
+    edit_fingerprints,
+    exact_copies,
+    language,
+    packing,
+    page_text,
+    private_data,
+    sharding,
+    shingle_join,
+)
 from tunelog.sources.tables import read_table
 
 
@@ -71,3 +82,27 @@ def page_articles(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     found = page_text.extract_pages(read_table(spark, folder, "pages"))
     return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def edit_fingerprints_with_next(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of its edited text, compared with each other and the next document's."""
+    return edit_fingerprints.compare_with_next(read_table(spark, folder, "documents"))
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's near-duplicate group and number of links, at a similarity of 0.8 on five-word shingles."""
+    return shingle_join.near_copy_groups(read_table(spark, folder, "documents"))
+
+
+def repaired_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation with its roles repaired, rendered turn by turn."""
+    return chat_turns.repair_turns(read_table(spark, folder, "conversations"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's predicted language; a quarter of the documents, chosen by id, is held out of training."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    model = language.train(docs.where(~held_out), tokenizer_file("piece_bpe_32k.model"))
+    found = docs.select("doc_id", held_out.alias("held_out"), language.language_of(docs, model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")

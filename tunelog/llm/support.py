@@ -30,6 +30,19 @@ def texts(batch: pa.RecordBatch, column: str) -> list[str]:
     return pc.fill_null(batch.column(column), "").to_pylist()
 
 
+def portions(column: Iterable[str], limit: int = SLICE_BYTES) -> Iterator[list[str]]:
+    """Lists of texts of about ``limit`` characters in all, for functions that need room per word."""
+    part, size = [], 0
+    for text in column:
+        part.append(text)
+        size += len(text)
+        if size >= limit:
+            yield part
+            part, size = [], 0
+    if part:
+        yield part
+
+
 def membership_mask(hashes: DataFrame, column: str, bits: int = MASK_BITS) -> np.ndarray:
     """A bitmap of ``bits`` bits with the bit of every 64-bit hash in ``column`` set.
 
