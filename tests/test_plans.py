@@ -32,3 +32,17 @@ def test_unused_ids_are_pruned(spark, sf0001):
     # The mean needs neither play_id nor track_id, so no numbering window (per seq chunk) is planned.
     text = plan(queries.mean_plays_per_user(spark, sf0001))
     assert "row_number" not in text.split("HashAggregate(keys=[user_id")[1]
+
+
+def test_per_user_counts_read_the_log_once(spark, sf0001):
+    text = plan(queries.mean_plays_per_user(spark, sf0001))
+    assert text.count("FileScan") == 1 and "Join" not in text
+
+
+@pytest.mark.parametrize("name", ["clean_artists", "clean_tracks"])
+def test_first_lines_are_found_without_sorting(spark, sf0001, name):
+    assert "SortAggregate" not in plan(getattr(queries, name)(spark, sf0001))
+
+
+def test_plays_need_no_artist(spark, sf0001):
+    assert "artist_key" not in plan(queries.clean_plays(spark, sf0001))

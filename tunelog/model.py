@@ -12,8 +12,9 @@ as set operations so they partition):
 * Plays number the kept lines 1..n in ``seq`` order, repeated lines included.
 * Users are the profile rows, converted but neither filtered nor deduplicated.
 
-"First" is taken with ``min(struct(seq, ...))``, an aggregate with a map-side
-partial step, so a hot key is pre-aggregated before any shuffle.
+"First" is the smallest ``seq`` of a key, a hash aggregate with a map-side partial
+step, so a hot key is reduced before any shuffle; that line then gives the names.
+Plays only look up track ids, so a question that needs no track reads none.
 """
 
 from __future__ import annotations
@@ -84,49 +85,39 @@ def capped(kept: DataFrame, limit: int, width: int = DEFAULT_WIDTH) -> DataFrame
     return number_rows(kept, "seq", "play_id", width).where(F.col("play_id") <= F.lit(limit))
 
 
+def _first_lines(kept: DataFrame, key: str) -> DataFrame:
+    """(key, first_seq): each key's first kept line, found with a hash aggregate."""
+    return kept.groupBy(key).agg(F.min("seq").alias("first_seq"))
+
+
 def build_artists(kept: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
-    first = kept.groupBy("artist_key").agg(F.min(F.struct("seq", "artist_name")).alias("first"))
-    first = first.select("artist_key", F.col("first.seq").alias("first_seq"), F.col("first.artist_name").alias("artist_name"))
-    return number_rows(first, "first_seq", "artist_id", width).select("artist_id", "artist_key", "artist_name")
+    numbered = number_rows(_first_lines(kept, "artist_key"), "first_seq", "artist_id", width)
+    names = kept.select("seq", "artist_name")
+    return numbered.join(names, F.col("first_seq") == F.col("seq")).select("artist_id", "artist_key", "artist_name")
 
 
-def build_tracks(kept: DataFrame, artists: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
-    first = kept.groupBy("track_key").agg(
-        F.min(F.struct("seq", "track_name", "artist_key")).alias("first")
-    )
-    first = first.select(
-        "track_key",
-        F.col("first.seq").alias("first_seq"),
-        F.col("first.track_name").alias("track_name"),
-        F.col("first.artist_key").alias("first_artist_key"),
-    )
-    numbered = number_rows(first, "first_seq", "track_id", width)
+def build_track_ids(kept: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
+    """(track_key, track_id, first_seq): all that plays need to know of a track."""
+    return number_rows(_first_lines(kept, "track_key"), "first_seq", "track_id", width)
+
+
+def build_tracks(kept: DataFrame, track_ids: DataFrame, artists: DataFrame) -> DataFrame:
+    named = kept.select("seq", "track_name", F.col("artist_key").alias("first_artist_key"))
+    titled = track_ids.join(named, F.col("first_seq") == F.col("seq"))
     a = artists.select(F.col("artist_key").alias("a_key"), "artist_id")
     # An empty artist key is a key of its own (the NULL-key artist), so match NULL to NULL.
-    # A left join keeps every track once whatever the artists hold; ids resolve for every key.
-    return numbered.join(a, numbered["first_artist_key"].eqNullSafe(a["a_key"]), "left").select(
+    return titled.join(a, titled["first_artist_key"].eqNullSafe(a["a_key"]), "left").select(
         "track_id", "track_key", "track_name", "artist_id"
     )
 
 
-# Largest track dimension (rows) that the play join broadcasts once its size is known.
-BROADCAST_TRACK_ROWS = 1_000_000
-
-
 def build_plays(
-    kept: DataFrame,
-    tracks: DataFrame,
-    width: int = DEFAULT_WIDTH,
-    numbered: DataFrame | None = None,
-    broadcast_tracks: bool = False,
+    kept: DataFrame, track_ids: DataFrame, width: int = DEFAULT_WIDTH, numbered: DataFrame | None = None
 ) -> DataFrame:
     lines = numbered if numbered is not None else number_rows(kept, "seq", "play_id", width)
-    t = tracks.select(F.col("track_key").alias("t_key"), "track_id")
-    if broadcast_tracks:
-        # Only when the caller has counted the dimension: the fact then keeps its partitioning.
-        t = F.broadcast(t)
-    # Every kept key has exactly one track, so the left join keeps every line once, and
-    # the optimizer drops it (with the whole track dimension) when track_id is not used.
+    t = track_ids.select(F.col("track_key").alias("t_key"), "track_id")
+    # Every kept key has exactly one id, so the left join keeps every line once, and
+    # the optimizer drops it when track_id is not used.
     return lines.join(t, lines["track_key"] == t["t_key"], "left").select(
         "play_id",
         log_user_id("user_key").alias("user_id"),
@@ -184,15 +175,14 @@ def normalise(
     if numbered is not None:
         kept = numbered.drop("play_id")
     artists = build_artists(kept, w)
+    track_ids = build_track_ids(kept, w)
     if materialise:
         artists = session.materialise(artists, "artists")
-    tracks = build_tracks(kept, artists, w)
-    small_tracks = False
+        track_ids = session.materialise(track_ids, "track-ids")
+    tracks = build_tracks(kept, track_ids, artists)
     if materialise:
         tracks = session.materialise(tracks, "tracks")
-        # A count of the written dimension comes from file metadata; beyond the bound, shuffle-join.
-        small_tracks = tracks.count() <= BROADCAST_TRACK_ROWS
-    plays = build_plays(kept, tracks, w, numbered=numbered, broadcast_tracks=small_tracks)
+    plays = build_plays(kept, track_ids, w, numbered=numbered)
     return ListeningTables(build_users(raw.profiles), artists, tracks, plays)
 
 

@@ -64,7 +64,7 @@ def users_above_mean_plays(t: ListeningTables) -> DataFrame:
     # plays > sum / groups, compared exactly as plays * groups > sum.
     return (
         per_user.crossJoin(F.broadcast(totals))
-        .where(F.col("plays") * F.col("__groups") > F.col("__sum"))
+        .where(F.col("plays").cast("decimal(19,0)") * F.col("__groups").cast("decimal(19,0)") > F.col("__sum"))
         .select("user_id", "plays")
     )
 
@@ -101,7 +101,7 @@ def _older_user_plays(t: ListeningTables) -> tuple[DataFrame, DataFrame]:
     # age > mean_age, compared exactly as age * n > sum of ages.
     older = (
         users.crossJoin(F.broadcast(stats))
-        .where(F.col("age").cast("long") * F.col("__age_n") > F.col("__age_sum"))
+        .where(F.col("age").cast("decimal(19,0)") * F.col("__age_n").cast("decimal(19,0)") > F.col("__age_sum"))
         .select("user_id")
     )
     per_user = plays_per_user(t.plays).join(older, "user_id", "left_semi")

@@ -51,14 +51,16 @@ def label_or_unknown(group_is_null: Column, label: Column) -> Column:
     return F.when(group_is_null, F.lit("UNKNOWN")).otherwise(label)
 
 
-def half_up_share(part: Column, total: Column) -> Column:
-    """100 * part / total rounded half up to 4 decimals, in exact integer arithmetic."""
-    total = F.nullif(total.cast("long"), F.lit(0))
-    scaled = F.floor((F.lit(2_000_000) * part.cast("long") + total) / (F.lit(2) * total))
-    return (scaled.cast("double") / F.lit(10_000.0)).alias("share_pct")
+def half_up_units(part: Column, total: Column) -> Column:
+    """100 * part / total in units of 1/10,000 percent, rounded half up (a long).
 
+    Whole-number decimal arithmetic, so it is exact for counts of any size; NULL if the total is 0.
+    """
+    part, total = (c.cast("decimal(25,0)") for c in (part, total))
+    total = F.nullif(total, F.lit(0))
+    return F.call_function("div", part * 2_000_000 + total, total * 2)
 
-def half_up_units(part: Column, total: Column) -> Column:
-    """The same share in units of 1/10,000 percent, as a long (for exact sums)."""
-    total = F.nullif(total.cast("long"), F.lit(0))
-    return F.floor((F.lit(2_000_000) * part.cast("long") + total) / (F.lit(2) * total)).cast("long")
+
+def half_up_share(part: Column, total: Column) -> Column:
+    """The percentage 100 * part / total, rounded half up to 4 decimals."""
+    return (half_up_units(part, total).cast("double") / F.lit(10_000.0)).alias("share_pct")

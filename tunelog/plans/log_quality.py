@@ -26,7 +26,7 @@ from tunelog.schemas import RAW_LOG_FIELDS
 
 
 def _count_if(cond) -> F.Column:
-    return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
+    return F.count(F.when(cond, 1))
 
 
 def log_line_summary(scrobbles: DataFrame) -> DataFrame:

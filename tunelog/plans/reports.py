@@ -219,3 +219,40 @@ def user_sessions(t: ListeningTables, gap_minutes: int = 30, chunk_hours: int =
     return per_user.select(
         "user_id", "plays", "sessions", F.round(F.col("plays") / F.col("sessions"), 4).alias("plays_per_session")
     )
+
+
+def artist_first_listen(t: ListeningTables) -> DataFrame:
+    """When each user first played each artist: the earliest play time, NULL if none is known."""
+    firsts = (
+        t.plays.where(F.col("user_id").isNotNull())
+        .groupBy("user_id", "track_id")
+        .agg(F.min("played_at").alias("first_played"))
+    )
+    per_artist = (
+        firsts.join(t.tracks.select("track_id", "artist_id"), "track_id")
+        .groupBy("user_id", "artist_id")
+        .agg(F.min("first_played").alias("first_played"))
+    )
+    names = t.artists.select("artist_id", "artist_name")
+    return per_artist.join(names, "artist_id").select("user_id", "artist_id", "artist_name", "first_played")
+
+
+def listener_retention_by_signup_year(t: ListeningTables) -> DataFrame:
+    """How many of the users who signed up in a year played in each later year of the log."""
+    cohorts = (
+        t.users.where(F.col("user_id").isNotNull() & F.col("signup_date").isNotNull())
+        .select("user_id", F.year("signup_date").alias("signup_year"))
+        .distinct()
+    )
+    active = (
+        t.plays.where(F.col("played_at").isNotNull()).select("user_id", F.year("played_at").alias("play_year")).distinct()
+    )
+    sizes = cohorts.groupBy("signup_year").agg(F.count("*").alias("users"))
+    # A row per signup year and later play year: both sides are a handful of calendar years.
+    grid = sizes.join(active.select("play_year").distinct(), F.col("play_year") > F.col("signup_year"))
+    played = cohorts.join(active, "user_id").groupBy("signup_year", "play_year").agg(F.count("*").alias("active_users"))
+    found = grid.join(played, ["signup_year", "play_year"], "left").withColumn(
+        "active_users", F.coalesce("active_users", F.lit(0)).cast("long")
+    )
+    share = 100.0 * F.col("active_users") / F.col("users")
+    return found.select("signup_year", "play_year", "users", "active_users", share.alias("share_pct"))
