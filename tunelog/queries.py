@@ -14,6 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tunelog.functions.times import utc_instant
 from tunelog.model import ListeningTables, RawInputs, seq_width, tables_from_dir
 from tunelog.operators import approx, erasure, feed, integrity
 from tunelog.operators import profiles as profiles_ops
@@ -200,8 +201,13 @@ def user_id_rule_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- delivered log files ---------------------------------------------------------
 
+def _as_instants(df: DataFrame, *columns: str) -> DataFrame:
+    """Delivery and change times as timestamps; the raw tables hold them as zone-less UTC."""
+    return df.withColumns({c: utc_instant(c) for c in columns})
+
+
 def parse_feed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return feed.parse_feed_lines(read_table(spark, base_dir, "scrobble_feed"))
+    return _as_instants(feed.parse_feed_lines(read_table(spark, base_dir, "scrobble_feed")), "received_at")
 
 
 def malformed_log_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -209,19 +215,21 @@ def malformed_log_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def late_feed_lines(spark: SparkSession, base_dir: str, hours: float = 24.0) -> DataFrame:
-    return feed.late_feed_lines(read_table(spark, base_dir, "scrobble_feed"), hours)
+    return _as_instants(feed.late_feed_lines(read_table(spark, base_dir, "scrobble_feed"), hours), "received_at")
 
 
 def redelivered_files(spark: SparkSession, base_dir: str) -> DataFrame:
-    return feed.redelivered_files(read_table(spark, base_dir, "scrobble_feed"))
+    found = feed.redelivered_files(read_table(spark, base_dir, "scrobble_feed"))
+    return _as_instants(found, "first_received_at", "last_received_at")
 
 
 def late_arriving_users(spark: SparkSession, base_dir: str) -> DataFrame:
-    return feed.late_arriving_users(
+    found = feed.late_arriving_users(
         read_table(spark, base_dir, "scrobble_feed"),
         read_table(spark, base_dir, "profiles"),
         read_table(spark, base_dir, "profile_changes"),
     )
+    return _as_instants(found, "first_received_at", "profile_at")
 
 
 def append_feed_batch(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
@@ -246,9 +254,10 @@ def upsert_profile_changes(spark: SparkSession, base_dir: str, target: str | Non
 
 
 def profile_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profiles_ops.profile_history(
+    history = profiles_ops.profile_history(
         read_table(spark, base_dir, "profiles"), read_table(spark, base_dir, "profile_changes")
     )
+    return _as_instants(history, "valid_from", "valid_to")
 
 
 # --- erasures ------------------------------------------------------------------------
@@ -364,3 +373,11 @@ def plays_by_weekday_and_hour(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def user_sessions(spark: SparkSession, base_dir: str, gap_minutes: int = 30) -> DataFrame:
     return reports.user_sessions(tables_from_dir(spark, base_dir), gap_minutes)
+
+
+def artist_first_listen(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.artist_first_listen(tables_from_dir(spark, base_dir))
+
+
+def listener_retention_by_signup_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.listener_retention_by_signup_year(tables_from_dir(spark, base_dir))

@@ -50,24 +50,9 @@ def start_feed_ingest(store: FeedStore, feed: DataFrame, checkpoint: str) -> Str
     return _start(feed, lambda df, batch_id: merge_feed_rows(store, df, batch_id + 1), checkpoint)
 
 
-def kept_feed_lines(feed: DataFrame, redelivery_within: str | None = None) -> DataFrame:
-    """Streaming: well-formed lines with a track key, each (file_name, line_no) once.
-
-    By default every line id is kept in state, which is exact for any
-    redelivery delay. With ``redelivery_within`` (such as '60 days'), state
-    is kept only that long after delivery time (a watermark), which bounds it
-    but would count a redelivery arriving later twice.
-    """
+def kept_feed_lines(feed: DataFrame) -> DataFrame:
+    """Streaming: well-formed lines with a track key, redelivered ones included."""
     lines = feed.where(F.col("line") != "")
-    if redelivery_within is None:
-        lines = lines.dropDuplicates(["file_name", "line_no"])
-    else:
-        lines = (
-            lines.withColumn("__delivered", utc_instant("received_at"))
-            .withWatermark("__delivered", redelivery_within)
-            .dropDuplicatesWithinWatermark(["file_name", "line_no"])
-            .drop("__delivered")
-        )
     parts = F.split(F.col("line"), "\t", -1)
     six = lines.where(F.size(parts) == 6).select(
         "file_name", "line_no", "received_at", *[F.get(parts, i).alias(n) for i, n in enumerate(RAW_LOG_FIELDS)]
@@ -90,28 +75,16 @@ def latest_snapshot(spark: SparkSession, out: str) -> DataFrame | None:
     return spark.read.parquet(f"{out}/{max(done)}") if done else None
 
 
-def start_plays_by_country(
-    feed: DataFrame, users: DataFrame, out: str, checkpoint: str, redelivery_within: str | None = None
-) -> StreamingQuery:
-    """Running plays per user country (complete snapshots), grouped case- and accent-insensitively."""
-    plays = kept_feed_lines(feed, redelivery_within).select(log_user_id("user_key").alias("user_id"))
-    profile = users.distinct().select("user_id", "country")
-    joined = plays.join(profile, "user_id", "inner")
-    counts = joined.groupBy(fold_name("country").alias("country_key")).agg(
-        F.min("country").alias("label"), F.count(F.lit(1)).alias("plays")
-    )
-    return _start(counts, _snapshot_writer(out), checkpoint, output_mode="complete")
-
-
 def start_watermarked_hourly_plays(feed: DataFrame, out: str, checkpoint: str, allowance: str = "2 hours") -> StreamingQuery:
     """Plays per hour of play time; an hour closes when the watermark passes it, later lines are dropped."""
-    timed = kept_feed_lines(feed).select(parse_play_time("played_text").alias("played_at"))
-    # The play time is zone-less UTC wall-clock; as an instant it carries the watermark.
-    instant = utc_instant("played_at")
+    timed = kept_feed_lines(feed).select("file_name", "line_no", parse_play_time("played_text").alias("played_at"))
+    # The play time is zone-less UTC wall-clock; as an instant it carries the watermark. A redelivered
+    # line has the same play time, so its deduplication state expires with the watermark too.
     hourly = (
         timed.where(F.col("played_at").isNotNull())
-        .select(instant.alias("event_time"), hour_of("played_at").alias("hour"))
+        .select("file_name", "line_no", utc_instant("played_at").alias("event_time"), hour_of("played_at").alias("hour"))
         .withWatermark("event_time", allowance)
+        .dropDuplicates(["file_name", "line_no", "event_time"])
         # The UTC-aligned window and the zone-less hour name the same hour.
         .groupBy(F.window("event_time", "1 hour"), "hour")
         .agg(F.count(F.lit(1)).alias("plays"))

@@ -9,13 +9,15 @@ from their checkpoints.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelog import session
 from tunelog.functions import hour_of
 from tunelog.model import tables_from_dir
-from tunelog.plans.common import label_or_unknown
+from tunelog.plans.audience import plays_by_country
 from tunelog.session import fresh_dir
 from tunelog.streaming import ingest
 from tunelog.streaming.merge import new_plays, publish_base
@@ -45,7 +47,7 @@ def streaming_top_tracks_by_listeners(spark: SparkSession, base_dir: str, feed_s
     work = fresh_dir(spark, "ingest")
     store = run_ingest(spark, base_dir, feed_source, f"{work}/store", f"{work}/checkpoint", max_files_per_trigger)
     pairs = store.read("title_listeners").where(F.col("batch") >= 1)
-    # Pairs of one title may come from several batches (a listener is new to the feed only once).
+    # A listener's pairs with one title may come from several batches.
     grouped = pairs.groupBy("title_key").agg(
         F.min("track_name").alias("track_name"), F.count_distinct("user_id").alias("listeners")
     )
@@ -64,15 +66,11 @@ def feed_hourly_plays(spark: SparkSession, base_dir: str, feed_source: str, max_
 
 def streaming_plays_by_country(spark: SparkSession, base_dir: str, feed_source: str,
                                max_files_per_trigger: int | None = None, work: str | None = None) -> DataFrame:
-    """Run (or resume, when ``work`` holds an earlier run) the running plays-per-country stream."""
+    """Plays per user country among the feed's new plays; ``work`` of an earlier run is resumed."""
     work = work or fresh_dir(spark, "country")
-    users = tables_from_dir(spark, base_dir).users
-    feed = ingest.read_feed_stream(spark, feed_source, max_files_per_trigger)
-    ingest.start_plays_by_country(feed, users, f"{work}/out", f"{work}/checkpoint").awaitTermination()
-    snap = ingest.latest_snapshot(spark, f"{work}/out")
-    if snap is None:
-        return spark.createDataFrame([], "country string, plays bigint")
-    return snap.select(label_or_unknown(F.col("country_key").isNull(), F.col("label")).alias("country"), "plays")
+    store = run_ingest(spark, base_dir, feed_source, f"{work}/store", f"{work}/checkpoint", max_files_per_trigger)
+    base = tables_from_dir(spark, base_dir)
+    return plays_by_country(replace(base, plays=new_plays(store)))
 
 
 def watermarked_hourly_plays(spark: SparkSession, feed_source: str, allowance: str = "2 hours",
