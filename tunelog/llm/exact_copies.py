@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelog import session
-from tunelog.llm.support import MASK_BITS, masked, membership_mask, slices, texts
+from tunelog.llm.support import MASK_BITS, masked, membership_mask, slices, text_udf
 
 QUOTIENT_BITS = 10
 REMAINDER_BITS = 64 - QUOTIENT_BITS
@@ -101,13 +101,12 @@ def possible_copy(docs: DataFrame, text_col: str, digests: DataFrame, mask_bits:
     mask = membership_mask(repeated_fingerprints(build_filters(digests.select("fingerprint"))), "fingerprint", mask_bits)
     shared = docs.sparkSession.sparkContext.broadcast(mask)
 
-    @F.pandas_udf("binary")
-    def suspect(column: pd.Series) -> pd.Series:
-        text = normalised(pa.array(column, pa.string())).to_pylist()
+    def suspect(column: pa.Array) -> pa.Array:
+        text = normalised(column).to_pylist()
         hits = masked(shared.value, _fingerprints(_digests(text)))
-        return pd.Series([t.encode() if hit else None for t, hit in zip(text, hits, strict=True)], dtype=object)
+        return pa.array([t.encode() if hit else None for t, hit in zip(text, hits, strict=True)], pa.binary())
 
-    return suspect(F.col(text_col))
+    return text_udf(suspect, "binary")(F.col(text_col))
 
 
 def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", mask_bits: int = MASK_BITS) -> DataFrame:

@@ -17,7 +17,6 @@ from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame
@@ -25,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tunelog import session
 from tunelog.llm.byte_pairs import read_file
-from tunelog.llm.support import portions, slices, texts
+from tunelog.llm.support import slices, texts
 
 UNKNOWN = "und"
 TRAINING_ROWS = 20_000
@@ -34,7 +33,9 @@ LETTERS = re.compile(r"[^\W\d_]+")
 START = "▁"  # marks the start of a word in the vocabulary
 LONGEST_PIECE = 12
 LONGEST_WORD = 24
-REMEMBERED = 500_000
+REMEMBERED = 250_000
+PORTION = 1 << 20  # characters whose words are held at a time
+NEW_WORDS = 5_000
 
 
 def read_pieces(model: bytes) -> list[str]:
@@ -130,8 +131,8 @@ class Scorer:
             self.forget()
             new = list(words)
         scores = np.zeros((len(new), len(self.model.languages)))
-        for start in range(0, len(new), 20_000):
-            for indices, lattice in self.pieces.lattices(new[start : start + 20_000]):
+        for start in range(0, len(new), NEW_WORDS):
+            for indices, lattice in self.pieces.lattices(new[start : start + NEW_WORDS]):
                 np.add.at(scores, np.array(indices) + start, np.log(lattice.forward(self.model.chance)[-1]))
         self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
         self.table = np.concatenate([self.table, scores.astype(np.float32)])
@@ -231,14 +232,15 @@ def language_of(frame: DataFrame, model: Model, text_col: str = "text") -> Colum
     """
     shared = frame.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang string, score double")
-    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("lang string, score double")
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scorer = Scorer(shared.value)
         for column in batches:
-            found = [scorer.predict(part) for part in portions(column.fillna(""))]
-            yield pd.DataFrame(
-                {"lang": [x for lang, _ in found for x in lang], "score": np.concatenate([s for _, s in found] or [np.zeros(0)])}
-            )
+            batch = pa.RecordBatch.from_arrays([column], ["text"])
+            found = [scorer.predict(texts(part, "text")) for part in slices([batch], "text", PORTION)]
+            langs = pa.array([x for lang, _ in found for x in lang], pa.string())
+            scores = pa.array(np.concatenate([s for _, s in found] or [np.zeros(0)]))
+            yield pa.StructArray.from_arrays([langs, scores], ["lang", "score"])
 
     return predict(F.col(text_col))
 

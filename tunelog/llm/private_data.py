@@ -14,12 +14,11 @@ from bisect import bisect_right
 from collections.abc import Iterator
 from typing import NamedTuple
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunelog.llm.support import slices, texts
+from tunelog.llm.support import slices, text_udf, texts
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -188,11 +187,10 @@ def redact_documents(docs: DataFrame, text_col: str = "text", length_col: str |
     With ``length_col``, that column gets the new number of characters.
     """
 
-    @F.pandas_udf("string")
-    def clean(column: pd.Series) -> pd.Series:
-        return column.map(redact, na_action="ignore")
+    def clean(column: pa.Array) -> pa.Array:
+        return pa.array([t if t is None else redact(t) for t in column.to_pylist()], pa.string())
 
-    redacted = docs.withColumn(text_col, clean(F.col(text_col)))
+    redacted = docs.withColumn(text_col, text_udf(clean, "string")(F.col(text_col)))
     if length_col:
         redacted = redacted.withColumn(length_col, F.char_length(text_col).cast("long"))
     return redacted.select(*[F.col(f"`{c}`") for c in docs.columns])

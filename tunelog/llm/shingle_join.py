@@ -19,12 +19,13 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelog import session
 from tunelog.llm.components import components
-from tunelog.llm.support import MASK_BITS, masked, membership_mask, portions, slices, texts
+from tunelog.llm.support import MASK_BITS, masked, membership_mask, slices, text_udf, texts
 
 WORDS = 5
 THRESHOLD = 0.8
@@ -369,13 +370,12 @@ def drop_near_copies(
     found = near_copies(docs, id_col, text_col, threshold, mask_bits)
     shared = docs.sparkSession.sparkContext.broadcast(_mask(found.sets, mask_bits))
 
-    @F.pandas_udf("binary")
-    def crowded(column: pd.Series) -> pd.Series:
-        keys = [k for part in portions(column.fillna("")) for k in set_keys(shingle_sets(part))]
-        return pd.Series([k if hit else None for k, hit in zip(keys, masked(shared.value, _short(keys)), strict=True)], dtype=object)
+    def crowded(column: pa.Array) -> pa.Array:
+        keys = set_keys(shingle_sets(pc.fill_null(column, "").to_pylist()))
+        return pa.array([k if hit else None for k, hit in zip(keys, masked(shared.value, _short(keys)), strict=True)], pa.binary())
 
     columns = [F.col(f"`{c}`") for c in docs.columns]
-    marked = docs.withColumn("__set", crowded(F.col(text_col)))
+    marked = docs.withColumn("__set", text_udf(crowded, "binary")(F.col(text_col)))
     company = found.sets.select(F.col("set_key").alias("__set"), F.col("component").alias("__component"))
     row = F.struct(F.col(id_col).alias("__order"), *columns)
     # Sets that hit the mask by chance are in no group and must all stay, so rows without one pass as well.

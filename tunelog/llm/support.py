@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 MASK_BITS = 1 << 26
 
 
@@ -30,17 +30,15 @@ def texts(batch: pa.RecordBatch, column: str) -> list[str]:
     return pc.fill_null(batch.column(column), "").to_pylist()
 
 
-def portions(column: Iterable[str], limit: int = SLICE_BYTES) -> Iterator[list[str]]:
-    """Lists of texts of about ``limit`` characters in all, for functions that need room per word."""
-    part, size = [], 0
-    for text in column:
-        part.append(text)
-        size += len(text)
-        if size >= limit:
-            yield part
-            part, size = [], 0
-    if part:
-        yield part
+def text_udf(compute: Callable[[pa.Array], pa.Array], kind: str) -> Callable[..., Column]:
+    """A column function over whole texts that holds about ``SLICE_BYTES`` of them at a time."""
+
+    @F.arrow_udf(kind)
+    def run(column: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([column], ["text"])
+        return pa.concat_arrays([compute(part.column(0)) for part in slices([batch], "text")] or [compute(column)])
+
+    return run
 
 
 def membership_mask(hashes: DataFrame, column: str, bits: int = MASK_BITS) -> np.ndarray:
