@@ -23,7 +23,7 @@ import regex
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 
-from tunelog.llm.support import slices, texts
+from tunelog.llm.support import bounded, slices, texts
 
 # How the vocabulary's tokenizer splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -135,7 +135,7 @@ def encode_digests(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", tex
 
 
 def _map_ids(docs: DataFrame, ranks_path: str, id_col: str, text_col: str, digests: bool) -> DataFrame:
-    narrow = docs.select(id_col, text_col)
+    narrow = bounded(docs).select(id_col, text_col)
     id_type = narrow.schema[id_col].dataType.simpleString()
     ranks = docs.sparkSession.sparkContext.broadcast(read_file(docs.sparkSession, ranks_path))
 

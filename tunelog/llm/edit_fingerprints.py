@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelog import session
-from tunelog.llm.support import slices, texts
+from tunelog.llm.support import bounded, slices, texts
 
 SAMPLES = 64
 PASSAGE = 32  # mean characters to a passage's end, once it has that many
@@ -206,7 +206,7 @@ def compare_with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     Returns ``id_col`` and the columns of COMPARED. An empty table gives no rows.
     """
     spark = docs.sparkSession
-    narrow = docs.select(id_col, F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    narrow = bounded(docs).select(id_col, F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     id_type = narrow.schema[id_col].dataType.simpleString()
     order = [F.col(id_col).desc_nulls_last(), F.col("text").desc()]
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))

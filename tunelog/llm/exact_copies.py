@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelog import session
-from tunelog.llm.support import MASK_BITS, masked, membership_mask, slices, text_udf
+from tunelog.llm.support import MASK_BITS, bounded, masked, membership_mask, slices, text_udf
 
 QUOTIENT_BITS = 10
 REMAINDER_BITS = 64 - QUOTIENT_BITS
@@ -42,7 +42,7 @@ def _fingerprints(digests: list[bytes]) -> np.ndarray:
 
 def digest_rows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row: ``id_col``, text_sha256 of the normalised text and its 64-bit fingerprint."""
-    narrow = docs.select(id_col, text_col)
+    narrow = bounded(docs).select(id_col, text_col)
     id_type = narrow.schema[id_col].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

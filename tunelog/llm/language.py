@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tunelog import session
 from tunelog.llm.byte_pairs import read_file
-from tunelog.llm.support import slices, texts
+from tunelog.llm.support import bounded, slices, texts
 
 UNKNOWN = "und"
 TRAINING_ROWS = 20_000
@@ -33,7 +33,7 @@ LETTERS = re.compile(r"[^\W\d_]+")
 START = "▁"  # marks the start of a word in the vocabulary
 LONGEST_PIECE = 12
 LONGEST_WORD = 24
-REMEMBERED = 250_000
+REMEMBERED = 150_000
 PORTION = 1 << 20  # characters whose words are held at a time
 NEW_WORDS = 5_000
 
@@ -230,7 +230,7 @@ def language_of(frame: DataFrame, model: Model, text_col: str = "text") -> Colum
 
     Texts without a letter, empty and NULL ones get the language ``und`` and score 0.
     """
-    shared = frame.sparkSession.sparkContext.broadcast(model)
+    shared = bounded(frame).sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("lang string, score double")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

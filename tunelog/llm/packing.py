@@ -27,7 +27,7 @@ from pyspark.sql.window import Window as W
 
 from tunelog import session
 from tunelog.llm.byte_pairs import SPLIT, read_file
-from tunelog.llm.support import slices, texts
+from tunelog.llm.support import bounded, slices, texts
 
 CAPACITY = 2048
 END_OF_TEXT = 0
@@ -123,7 +123,7 @@ def tokenised_pieces(
     Returns ``id_col``, piece (from 0), start, length, ids_crc32 and, with
     ``with_ids``, ids. A NULL text counts as empty: one piece with the closing id.
     """
-    narrow = docs.select(id_col, text_col)
+    narrow = bounded(docs).select(id_col, text_col)
     id_type = narrow.schema[id_col].dataType.simpleString()
     tokenizer = docs.sparkSession.sparkContext.broadcast(read_file(docs.sparkSession, tokenizer_path))
 

@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tunelog.llm.support import slices, texts
+from tunelog.llm.support import bounded, slices, texts
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|title|iframe|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)"
@@ -179,7 +179,7 @@ def extract_pages(pages: DataFrame, keep: tuple[str, ...] = ("page_id", "url"),
 
     A NULL or empty page gives an empty text; repeated rows give repeated rows; an empty table gives none.
     """
-    narrow = pages.select(*keep, html_col)
+    narrow = bounded(pages).select(*keep, html_col)
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in narrow.schema if f.name != html_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunelog.llm.support import slices, text_udf, texts
+from tunelog.llm.support import bounded, slices, text_udf, texts
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -154,7 +154,7 @@ def find_private_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     A NULL or empty text has no spans; repeated rows give repeated rows; an empty table gives none.
     """
-    narrow = docs.select(id_col, text_col)
+    narrow = bounded(docs).select(id_col, text_col)
     id_type = narrow.schema[id_col].dataType.simpleString()
     span = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("disguised", pa.bool_())])
 
@@ -190,7 +190,7 @@ def redact_documents(docs: DataFrame, text_col: str = "text", length_col: str |
     def clean(column: pa.Array) -> pa.Array:
         return pa.array([t if t is None else redact(t) for t in column.to_pylist()], pa.string())
 
-    redacted = docs.withColumn(text_col, text_udf(clean, "string")(F.col(text_col)))
+    redacted = bounded(docs).withColumn(text_col, text_udf(clean, "string")(F.col(text_col)))
     if length_col:
         redacted = redacted.withColumn(length_col, F.char_length(text_col).cast("long"))
     return redacted.select(*[F.col(f"`{c}`") for c in docs.columns])

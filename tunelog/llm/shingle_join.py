@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tunelog import session
 from tunelog.llm.components import components
-from tunelog.llm.support import MASK_BITS, masked, membership_mask, slices, text_udf, texts
+from tunelog.llm.support import MASK_BITS, bounded, masked, membership_mask, slices, text_udf, texts
 
 WORDS = 5
 THRESHOLD = 0.8
@@ -240,7 +240,7 @@ class NearCopies:
 
 def sketch(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Per row: its id, the key of its shingle set and the set's signature (NULL without words)."""
-    narrow = docs.select(id_col, text_col)
+    narrow = bounded(docs).select(id_col, text_col)
     id_type = narrow.schema[id_col].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,6 +13,19 @@ from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 20
 MASK_BITS = 1 << 26
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bounded(docs: DataFrame) -> DataFrame:
+    """``docs``, with its session told to send Python workers batches of a few MB.
+
+    The default counts rows, so ten thousand long texts would travel at once. A session
+    that sets its own limit keeps it.
+    """
+    conf = docs.sparkSession.conf
+    if conf.get(BATCH_LIMIT, None) is None:
+        conf.set(BATCH_LIMIT, str(4 * SLICE_BYTES))
+    return docs
 
 
 def slices(batches: Iterable[pa.RecordBatch], text: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
