@@ -14,6 +14,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import chain
 
 import numpy as np
@@ -36,6 +37,7 @@ LONGEST_WORD = 24
 REMEMBERED = 150_000
 PORTION = 1 << 20  # characters whose words are held at a time
 NEW_WORDS = 5_000
+HASH_FACTOR = 0x9E3779B97F4A7C15
 
 
 def read_pieces(model: bytes) -> list[str]:
@@ -76,11 +78,21 @@ class Lattice:
 
 
 class Pieces:
-    """The vocabulary as a lookup table. One more entry stands for letters it lacks, another for no piece."""
+    """The vocabulary as a lookup table. One more entry stands for letters it lacks, another for no piece.
+
+    Pieces are found by a 64-bit hash that grows letter by letter, so that one
+    pass over many words looks up all their parts of a length together.
+    """
 
     def __init__(self, pieces: list[str]):
-        self.place = {piece: i for i, piece in enumerate(pieces)}
         self.letter, self.none = len(pieces), len(pieces) + 1
+        hashes = np.array([reduce(lambda h, c: (h * HASH_FACTOR + ord(c)) % (1 << 64), piece, 0) for piece in pieces], np.uint64)
+        self.places = np.argsort(hashes)
+        self.hashes = hashes[self.places]
+
+    def find(self, hashes: np.ndarray, missing: int) -> np.ndarray:
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return np.where(self.hashes[at] == hashes, self.places[at], missing)
 
     def lattices(self, words: list[str]) -> Iterator[tuple[list[int], Lattice]]:
         """The words' lattices by length, with the words' indices. A long word is cut into parts."""
@@ -92,17 +104,18 @@ class Pieces:
                 indices, parts = by_length.setdefault(len(part), ([], []))
                 indices.append(i)
                 parts.append(part)
-        get = self.place.get
         for length, (indices, parts) in by_length.items():
             # In order of their end, so that all ways to a start are known before it is used.
             spans = [(s, e) for e in range(1, length + 1) for s in range(max(0, e - LONGEST_PIECE), e)]
-            none = [self.letter if e - s == 1 else self.none for s, e in spans]
-            found = np.fromiter(
-                chain.from_iterable([get(part[s:e], n) for (s, e), n in zip(spans, none, strict=True)] for part in parts),
-                np.int32,
-                len(parts) * len(spans),
-            )
-            yield indices, Lattice(spans, found.reshape(len(parts), len(spans)))
+            column = {span: i for i, span in enumerate(spans)}
+            letters = np.array(parts, f"U{length}").view(np.uint32).reshape(-1, length).astype(np.uint64)
+            found = np.empty((len(parts), len(spans)), np.int32)
+            hashes = np.zeros_like(letters)
+            for size in range(1, min(length, LONGEST_PIECE) + 1):
+                hashes = hashes[:, : length - size + 1] * np.uint64(HASH_FACTOR) + letters[:, size - 1 :]
+                columns = [column[s, s + size] for s in range(length - size + 1)]
+                found[:, columns] = self.find(hashes, self.letter if size == 1 else self.none)
+            yield indices, Lattice(spans, found)
 
 
 @dataclass(frozen=True)
@@ -115,21 +128,18 @@ class Model:
 
 
 class Scorer:
-    """Scores texts under a model, remembering the words it has met."""
+    """Scores texts under a model, remembering the first words it has met: common ones come early."""
 
     def __init__(self, model: Model):
         self.model, self.pieces = model, Pieces(model.pieces)
-        self.forget()
-
-    def forget(self) -> None:
         self.known: dict[str, int] = {}
-        self.table = np.zeros((0, len(self.model.languages)), np.float32)
+        self.table = np.zeros((0, len(model.languages)), np.float32)
 
     def learn(self, words: set[str]) -> None:
+        while len(self.known) > REMEMBERED:
+            self.known.popitem()  # the latest
+        self.table = self.table[: len(self.known)]
         new = [w for w in words if w not in self.known]
-        if len(self.known) + len(new) > REMEMBERED:
-            self.forget()
-            new = list(words)
         scores = np.zeros((len(new), len(self.model.languages)))
         for start in range(0, len(new), NEW_WORDS):
             for indices, lattice in self.pieces.lattices(new[start : start + NEW_WORDS]):
