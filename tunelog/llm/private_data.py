@@ -71,7 +71,7 @@ def plain_spans(text: str) -> list[tuple[str, int, int]]:
             found.append(("email", start, m.end()))
             after = m.end()
     for m in IP.finditer(text):
-        if all(len(part.lstrip("0")) < 4 and int(part) <= 255 for part in m[0].split(".")):
+        if all(len(p := part.lstrip("0")) < 4 and int(p or 0) <= 255 for part in m[0].split(".")):
             found.append(("ip", *m.span()))
     for m in CARD.finditer(text):
         if 16 <= m.end() - m.start() and 16 <= len(digits := m[0].replace(" ", "").replace("-", "")) <= 19 and luhn(digits):
