@@ -119,6 +119,8 @@ def _reduce(tables: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _chain(tables: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Each chunk's first and last state on the cheapest way through its whole conversation."""
+    columns = ["__conv", "__chunk", "entry", "exit", "last"]
+    rows = []
     for part in _groups(tables, ["__conv"]):
         steps = [
             [(a, b, c[a * STATES + b]) for a in range(STATES) for b in range(STATES) if c[a * STATES + b] < NEVER]
@@ -126,9 +128,11 @@ def _chain(tables: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ]
         path = cheapest_path(steps, START, [final_cost(s) for s in range(STATES)])
         last = [False] * (len(path) - 1) + [True]
-        yield pd.DataFrame(
-            {"__conv": part["__conv"].to_numpy(), "__chunk": part["__chunk"].to_numpy(), "entry": [START, *path[:-1]], "exit": path, "last": last}
-        )
+        rows += zip(part["__conv"], part["__chunk"], [START, *path[:-1]], path, last, strict=True)
+        if len(rows) >= 4096:
+            yield pd.DataFrame(rows, columns=columns)
+            rows = []
+    yield pd.DataFrame(rows, columns=columns)
 
 
 def _render(tables: Iterator[pd.DataFrame], columns: list[str]) -> Iterator[pd.DataFrame]:
