@@ -132,7 +132,7 @@ def tokenised_pieces(
         for batch in slices(batches, text_col):
             rows, piece, start, length, crc, ids = [], [], [], [], [], []
             for row, text in enumerate(texts(batch, text_col)):
-                tokens = np.array([*encoder.encode_ordinary(text), END_OF_TEXT], "<u4")
+                tokens = np.append(encoder.encode_to_numpy(text), END_OF_TEXT).astype("<u4")
                 begin = 0
                 for number, end in enumerate(cut(len(tokens), capacity)):
                     rows.append(row)

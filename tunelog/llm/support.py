@@ -31,7 +31,7 @@ def bounded(docs: DataFrame) -> DataFrame:
 def slices(batches: Iterable[pa.RecordBatch], text: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that a slice holds about ``limit`` bytes of ``text``, one longer value at most beyond it.
 
-    After each batch, memory that Arrow holds but no longer uses goes back to the system.
+    After each batch, memory that Arrow and the C library hold but no longer use goes back to the system.
     """
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
@@ -39,7 +39,8 @@ def slices(batches: Iterable[pa.RecordBatch], text: str, limit: int = SLICE_BYTE
         for start, end in pairwise([0, *np.flatnonzero(np.diff(part)) + 1, len(sizes)]):
             if end > start:
                 yield batch.slice(start, end - start)
-        pa.default_memory_pool().release_unused()
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
 
 def texts(batch: pa.RecordBatch, column: str) -> list[str]:
