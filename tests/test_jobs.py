@@ -2,6 +2,7 @@
 
 import datetime as dt
 import uuid
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -167,3 +168,53 @@ def test_erasures_replace_catalog_tables(spark):
 
     published = read_tables(spark, "wh_erased")
     assert (published.artists.count(), published.tracks.count(), published.plays.count()) == (5, 5, 7)
+
+
+def test_staged_rows_of_nulls_come_back(spark):
+    from tunelog.schemas import USERS
+
+    df = spark.createDataFrame([(None,) * 5, (1, "f", 30, "Peru", dt.date(2006, 1, 2))], USERS)
+    path = fresh_dir(spark, "test-stage")
+    staging.write_staged(df, path)
+    assert staging.read_staged(spark, path, USERS).count() == 2
+
+
+def test_original_files_give_the_tiny_tables(spark):
+    from tests.tiny import LOG, PROFILES
+
+    folder = fresh_dir(spark, "test-files")
+    # Made-up lines added to the tiny inputs: one too short, one too long, one empty and one of tabs only.
+    log = ["\t".join(r) for r in LOG] + ["user_000001\tx", "", "\t" * 5]
+    profiles = ["id\tgender\tage\tcountry\tregistered", *["\t".join(r) for r in PROFILES], "\t" * 4, "\t" * 5]
+    for name, lines in {"log": log, "profiles": profiles}.items():
+        spark.createDataFrame([(line,) for line in lines], "value string").coalesce(1).write.text(f"{folder}/{name}")
+    counts = rows(warehouse.load_original_files(spark, f"{folder}/log", f"{folder}/profiles", f"{folder}/out"))
+    assert counts == [("artists", 6, 0), ("plays", 10, 1), ("tracks", 7, 0), ("users", 7, 1)]
+    reported = spark.read.parquet(f"{folder}/out/rejected_lines")
+    assert rows(reported.select("table_name", "line_no", "fields")) == [("plays", 12, 2), ("users", 9, 6)]
+    expected = normalise(tiny_raw(spark))
+    for name in ["artists", "tracks", "plays"]:
+        assert rows(spark.read.parquet(f"{folder}/out/{name}")) == rows(expected.as_dict()[name])
+
+
+def test_nightly_refresh_can_run_again(spark, sf0001):
+    store = fresh_dir(spark, "test-refresh")
+    first = rows(queries.refresh_warehouse(spark, sf0001, store, database="wh_nightly"))
+    from tunelog.sources.catalog import read_tables
+
+    def published():
+        return {name: Counter(map(tuple, df.collect())) for name, df in read_tables(spark, "wh_nightly").as_dict().items()}
+
+    before = published()
+    assert rows(queries.refresh_warehouse(spark, sf0001, store, database="wh_nightly")) == first
+    assert published() == before
+    assert read_tables(spark, "wh_nightly").plays.columns == PLAYS.fieldNames()
+    assert all(merged == removed + remaining for _, merged, removed, remaining in first)
+
+
+def test_default_jobs_publish_and_reuse(spark, sf0001):
+    merged = queries.upsert_profile_changes(spark, sf0001).count()
+    assert spark.table(f"{queries.DATABASE}.users").count() == merged
+    remaining = {r.table_name: r.remaining for r in queries.apply_erasures(spark, sf0001).collect()}
+    assert spark.table(f"{queries.DATABASE}.plays").count() == remaining["plays"]
+    assert rows(queries.resume_from_staged(spark, sf0001)) == rows(queries.resume_from_staged(spark, sf0001))

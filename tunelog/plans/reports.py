@@ -8,6 +8,7 @@ or per (track, user) pair, so skewed users are pre-aggregated map-side.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from tunelog.functions import fold_name
@@ -221,6 +222,39 @@ def user_sessions(t: ListeningTables, gap_minutes: int = 30, chunk_hours: int =
     )
 
 
+def artist_chart_history(t: ListeningTables, k: int = 15) -> DataFrame:
+    """How artists fared in the monthly charts of the ``k`` names with the most distinct listeners.
+
+    Names compare up to case and accents and go by one spelling for the whole log.
+    The longest run counts successive calendar months on the chart.
+    """
+    owners = artist_of_track(t)
+    labels = owners.groupBy("name_key").agg(F.min("artist_name").alias("artist_name"))
+    monthly = (
+        t.plays.where(F.col("played_at").isNotNull())
+        .select("track_id", "user_id", F.trunc("played_at", "month").alias("month"))
+        .distinct()
+        .join(owners.select("track_id", "name_key"), "track_id")
+        .groupBy("month", "name_key")
+        .agg(F.count_distinct("user_id").alias("listeners"))
+    )
+    named = monthly.join(labels, monthly["name_key"].eqNullSafe(labels["name_key"])).select("month", "artist_name", "listeners")
+    chart = W.partitionBy("month").orderBy(F.desc("listeners"), F.asc_nulls_last("artist_name"))
+    charted = named.withColumn("position", F.row_number().over(chart)).where(F.col("position") <= k)
+    # Successive months keep the same distance to their number in the artist's own list.
+    number = F.year("month") * 12 + F.month("month")
+    run = number - F.row_number().over(W.partitionBy("artist_name").orderBy("month"))
+    runs = charted.withColumn("run", run).groupBy("artist_name", "run").agg(
+        F.count("*").alias("months"), F.min("position").alias("best"), F.min("month").alias("first")
+    )
+    return runs.groupBy("artist_name").agg(
+        F.sum("months").alias("chart_months"),
+        F.min("best").alias("best_position"),
+        F.min("first").alias("first_month"),
+        F.max("months").alias("longest_run"),
+    )
+
+
 def artist_first_listen(t: ListeningTables) -> DataFrame:
     """When each user first played each artist: the earliest play time, NULL if none is known."""
     firsts = (

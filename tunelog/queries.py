@@ -11,16 +11,17 @@ published tables instead, call the functions of :mod:`tunelog.plans` with a
 from __future__ import annotations
 
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tunelog.functions.times import utc_instant
-from tunelog.model import ListeningTables, RawInputs, seq_width, tables_from_dir
+from tunelog.model import ListeningTables, RawInputs, kept_lines, seq_width, tables_from_dir
 from tunelog.operators import approx, erasure, feed, integrity
 from tunelog.operators import profiles as profiles_ops
-from tunelog.plans import audience, audience_script, log_quality, reports, warehouse
-from tunelog.session import fresh_dir
-from tunelog.sources.catalog import ensure_database, replace_tables
+from tunelog.plans import audience, audience_script, log_quality, refresh, repair, reports, taste, warehouse
+from tunelog.session import fresh_dir, materialise, shared_dir
+from tunelog.sources.catalog import ensure_database, publish, replace_table
 from tunelog.sources.tables import read_table
 from tunelog.streaming.merge import merge_feed_batch, new_plays, publish_base
 from tunelog.streaming.store import FeedStore
@@ -30,6 +31,14 @@ DEFAULT_ARTIST = "Glass Collective"
 DEFAULT_GENDER_ARTIST = "Glass Collective"
 DEFAULT_COUNTRY = "Spain"
 DEFAULT_COUNTRY_ARTIST = "Winter Horses"
+# The catalog database that jobs publish to.
+DATABASE = "listening"
+
+
+def _stored_tables(spark: SparkSession, base_dir: str) -> ListeningTables:
+    """The four tables built once and stored, for queries that read them many times."""
+    t = tables_from_dir(spark, base_dir, materialise=True)
+    return replace(t, plays=materialise(t.plays, "plays"))
 
 
 # --- normalised tables -------------------------------------------------------
@@ -232,6 +241,15 @@ def late_arriving_users(spark: SparkSession, base_dir: str) -> DataFrame:
     return _as_instants(found, "first_received_at", "profile_at")
 
 
+def country_at_play_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    found = feed.country_at_play_time(
+        read_table(spark, base_dir, "scrobble_feed"),
+        read_table(spark, base_dir, "profiles"),
+        read_table(spark, base_dir, "profile_changes"),
+    )
+    return _as_instants(found, "valid_from")
+
+
 def append_feed_batch(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
     """Merge the whole feed into a store holding the base tables; returns the new plays."""
     store = FeedStore(spark, store_root or fresh_dir(spark, "feed-store"))
@@ -243,14 +261,18 @@ def append_feed_batch(spark: SparkSession, base_dir: str, store_root: str | None
 
 # --- profile versions ----------------------------------------------------------------
 
-def upsert_profile_changes(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
-    """Merge profile changes into users and publish the merged table at ``target`` (a new folder)."""
+def upsert_profile_changes(spark: SparkSession, base_dir: str, target: str | None = None,
+                           database: str = DATABASE) -> DataFrame:
+    """Merge profile changes into users, write the result at ``target`` and replace the published users with it."""
     merged = profiles_ops.merge_profile_changes(
         read_table(spark, base_dir, "profiles"), read_table(spark, base_dir, "profile_changes")
     )
     path = target or fresh_dir(spark, "users")
     merged.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    written = spark.read.parquet(path)
+    ensure_database(spark, database, f"{fresh_dir(spark, 'published')}/db")
+    replace_table(written, database, "users")
+    return written
 
 
 def profile_history(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -263,28 +285,16 @@ def profile_history(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- erasures ------------------------------------------------------------------------
 
 def apply_erasures(spark: SparkSession, base_dir: str, target: str | None = None,
-                   database: str | None = None, database_location: str | None = None) -> DataFrame:
-    """Apply every deletion request, write the reduced tables under ``target``, report the counts.
-
-    With ``database``, the reduced tables then replace that database's tables
-    (a database created here lives at ``database_location``, by default beside
-    the reduced tables in the shared folder).
-    """
+                   database: str = DATABASE, database_location: str | None = None) -> DataFrame:
+    """Apply every deletion request, replace the published tables with the reduced ones, report the counts."""
     before = tables_from_dir(spark, base_dir, materialise=True)
     after = erasure.apply_erasures(before, read_table(spark, base_dir, "erasures"))
-    root = target or fresh_dir(spark, "erased")
-    for name, df in after.as_dict().items():
-        df.write.mode("errorifexists").parquet(f"{root}/{name}")
-    written = ListeningTables(**{n: spark.read.parquet(f"{root}/{n}") for n in after.as_dict()})
-    if database:
-
-        ensure_database(spark, database, database_location or f"{root}/db")
-        replace_tables(written, database)
+    written = publish(spark, after, target or fresh_dir(spark, "erased"), database, database_location)
     return erasure.erasure_summary(before, written)
 
 
 def erasure_impact(spark: SparkSession, base_dir: str) -> DataFrame:
-    return erasure.erasure_impact(tables_from_dir(spark, base_dir), read_table(spark, base_dir, "erasures"))
+    return erasure.erasure_impact(_stored_tables(spark, base_dir), read_table(spark, base_dir, "erasures"))
 
 
 # --- integrity -----------------------------------------------------------------------
@@ -298,7 +308,7 @@ def null_keys(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def orphan_references(spark: SparkSession, base_dir: str) -> DataFrame:
-    return integrity.orphan_references(tables_from_dir(spark, base_dir))
+    return integrity.orphan_references(_stored_tables(spark, base_dir))
 
 
 def overlong_values(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -336,7 +346,8 @@ def normalise_listening_log(spark: SparkSession, base_dir: str, staged_root: str
 
 def resume_from_staged(spark: SparkSession, base_dir: str, staged_root: str | None = None,
                        limit: int | None = None) -> DataFrame:
-    return warehouse.resume_from_staged(spark, base_dir, staged_root or fresh_dir(spark, "staged"), limit)
+    """Reuse a complete stage of the same inputs, by default in the folder that all runs share."""
+    return warehouse.resume_from_staged(spark, base_dir, staged_root or f"{shared_dir(spark)}/tunelog-staged", limit)
 
 
 def staged_round_trip(spark: SparkSession, base_dir: str, staged_dir: str | None = None) -> DataFrame:
@@ -344,7 +355,7 @@ def staged_round_trip(spark: SparkSession, base_dir: str, staged_dir: str | None
 
 
 def build_listening_warehouse(spark: SparkSession, base_dir: str, work: str | None = None,
-                              database: str = "listening") -> DataFrame:
+                              database: str = DATABASE) -> DataFrame:
     """Build or reuse, check, and publish when clean; returns the check report (never raises here)."""
     root = work or fresh_dir(spark, "warehouse")
     return warehouse.build_warehouse(
@@ -357,12 +368,12 @@ def publish_to_jdbc(spark: SparkSession, base_dir: str, url: str | None = None,
                     properties: dict[str, str] | None = None) -> DataFrame:
     """Load the four tables over JDBC; by default into an in-process Derby database."""
     target = url or f"jdbc:derby:memory:tunelog_{uuid.uuid4().hex[:8]};create=true"
-    return warehouse.publish_to_jdbc(spark, tables_from_dir(spark, base_dir), target, properties)
+    return warehouse.publish_to_jdbc(spark, _stored_tables(spark, base_dir), target, properties)
 
 
 def answer_audience_questions(spark: SparkSession, base_dir: str) -> DataFrame:
     """All nine audience questions, one row per answer row: (question, answer as JSON)."""
-    return audience_script.answer_all(tables_from_dir(spark, base_dir))
+    return audience_script.answer_all(_stored_tables(spark, base_dir))
 
 
 # --- listening behaviour ------------------------------------------------------------
@@ -381,3 +392,34 @@ def artist_first_listen(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def listener_retention_by_signup_year(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.listener_retention_by_signup_year(tables_from_dir(spark, base_dir))
+
+
+def artist_chart_history(spark: SparkSession, base_dir: str, k: int = 15) -> DataFrame:
+    return reports.artist_chart_history(tables_from_dir(spark, base_dir), k)
+
+
+def similar_artists(spark: SparkSession, base_dir: str, k: int = 10, min_shared: int = 3) -> DataFrame:
+    return taste.similar_artists(tables_from_dir(spark, base_dir), k, min_shared)
+
+
+def recommend_artists(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    return taste.recommend_artists(tables_from_dir(spark, base_dir), k=k)
+
+
+# --- upkeep of the published tables -----------------------------------------------------
+
+def credit_keyless_tracks(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Credit tracks without an artist key by name; the corrected artists and tracks are written under ``target``."""
+    kept = kept_lines(read_table(spark, base_dir, "scrobbles"))
+    repaired = repair.credit_keyless_tracks(tables_from_dir(spark, base_dir, materialise=True), kept)
+    root = target or fresh_dir(spark, "credited")
+    repaired.artists.write.mode("errorifexists").parquet(f"{root}/artists")
+    repaired.tracks.write.mode("errorifexists").parquet(f"{root}/tracks")
+    return repaired.credits
+
+
+def refresh_warehouse(spark: SparkSession, base_dir: str, store_root: str | None = None, database: str = DATABASE) -> DataFrame:
+    """The nightly job; pass the same ``store_root`` each night, so that lines already taken are known."""
+    return refresh.refresh_warehouse(
+        spark, base_dir, store_root or fresh_dir(spark, "feed-store"), fresh_dir(spark, "refreshed"), database
+    )

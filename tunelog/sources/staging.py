@@ -45,15 +45,16 @@ def write_staged(df: DataFrame, path: str) -> None:
 
 
 def read_staged(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read staged text back by position: header skipped, blank lines skipped, empty field is NULL."""
-    as_text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-    raw = (
-        spark.read.schema(as_text)
-        .options(sep="\t", header="true", quote="", escape="", nullValue="", emptyValue="", enforceSchema="true",
-                 ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false", mode="PERMISSIVE")
-        .csv(path)
+    """Read staged text back by position: header skipped, empty field is NULL.
+
+    Lines are cut at their tabs, so a row whose values are all NULL comes back too.
+    A header line cannot be mistaken for a row: ids are numbers.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path).where(F.col("value") != "\t".join(schema.fieldNames()))
+    parts = F.split("value", "\t", -1)
+    return lines.select(
+        *[F.nullif(F.get(parts, i), F.lit("")).cast(f.dataType).alias(f.name) for i, f in enumerate(schema.fields)]
     )
-    return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def input_fingerprint(spark: SparkSession, inputs: dict[str, str], limit: int | None) -> dict:
