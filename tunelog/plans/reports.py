@@ -87,9 +87,9 @@ def plays_by_country_and_gender(t: ListeningTables) -> DataFrame:
         F.sum("plays").alias("plays"),
         F.count_distinct("user_id").alias("listeners"),
     )
-    return grouped.select(
-        label_or_unknown(F.col("__k").isNull(), F.col("__label")).alias("country"), "gender", "plays", "listeners"
-    )
+    # One spelling per country, whatever the gender.
+    label = F.min("__label").over(W.partitionBy("__k"))
+    return grouped.select(label_or_unknown(F.col("__k").isNull(), label).alias("country"), "gender", "plays", "listeners")
 
 
 def users_per_country(t: ListeningTables) -> DataFrame:

@@ -1,5 +1,10 @@
 -- reads clean tables
-SELECT CASE WHEN lower(strip_accents(u.country)) IS NULL THEN 'UNKNOWN' ELSE min(u.country) END AS country,
-       lower(u.gender) AS gender, count(*) AS plays, count(DISTINCT p.user_id) AS listeners
-FROM plays p JOIN distinct_users u ON u.user_id = p.user_id
-GROUP BY lower(strip_accents(u.country)), lower(u.gender)
+, listened AS (
+    SELECT lower(strip_accents(u.country)) AS country_key, lower(u.gender) AS gender, u.country, p.user_id
+    FROM plays p JOIN distinct_users u ON u.user_id = p.user_id
+), labels AS (
+    SELECT country_key, min(country) AS label FROM listened GROUP BY country_key
+)
+SELECT coalesce(l.label, 'UNKNOWN') AS country, x.gender, count(*) AS plays, count(DISTINCT x.user_id) AS listeners
+FROM listened x JOIN labels l ON l.country_key IS NOT DISTINCT FROM x.country_key
+GROUP BY x.country_key, l.label, x.gender
