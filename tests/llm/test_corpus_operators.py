@@ -138,6 +138,20 @@ def test_fingerprints_follow_the_edits():
     assert like(same) == 1 and like(near) > 0.85 and 0.2 < like(half) < 0.8 and like(far) < 0.15
 
 
+@pytest.mark.parametrize("size", [1, 20, 60, 90, edit_fingerprints.LONGEST])
+def test_every_character_of_a_passage_counts(size):
+    def uncut(text):
+        codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        return len(edit_fingerprints._cuts(codes, np.array([size]))) == 1
+
+    rng = random.Random(size)
+    text = next(t for _ in range(10_000) if uncut(t := "".join(rng.choices("abcdefgh", k=size))))
+    changed = [c for i in range(size) if uncut(c := text[:i] + "z" + text[i + 1 :])]
+    assert len(changed) > size / 2
+    own, *others = edit_fingerprints.fingerprints([text, *changed])
+    assert all(edit_fingerprints.likeness(own, other) < 1 for other in others)
+
+
 def test_texts_are_compared_with_the_next_document(spark, odd):
     rows = [(i * 7 % 101, f"text {i} " * (i % 9)) for i in range(100)]
     for given_rows, df in ((rows, spark.createDataFrame(rows, "doc_id long, text string")), (ODD, odd)):

@@ -5,8 +5,8 @@ by all texts and drawn for each step and character, says whether to move on or
 to copy the same character again. Two texts that differ by an edit fall back
 into step after it, so their edit distance shows as a Hamming distance between
 outputs. Long texts are cut into passages at places that the words themselves
-choose, so an edit stays within its passage. Random places of the outputs are
-sampled; per sample the smallest hashed value over all passages enters the
+choose, so an edit stays within its passage. A walk ends when its passage is used
+up. Random places all along the outputs are sampled; per sample the smallest hashed value over all passages enters the
 fingerprint, so the share of equal entries tells how alike two texts are.
 Bands of entries find candidates, and the edit distance verifies them.
 """
@@ -29,15 +29,16 @@ from tunelog.llm.support import bounded, slices, texts
 SAMPLES = 64
 PASSAGE = 32  # mean characters to a passage's end, once it has that many
 LONGEST = 96
-STEPS = 128
 SYMBOLS = 256
 PLACES = 4
+STEPS = SAMPLES * PLACES  # of the longest walk; each of them is sampled
+STRIDE = 32  # walks' lengths are rounded up to it, so that a small edit leaves the sampled places where they are
 BAND = 4  # entries that candidates must share
 
 _RANDOM = np.random.default_rng(2)
 _MOVE = _RANDOM.integers(0, 2, (STEPS, SYMBOLS), np.int8)
-# Places sampled early enough that a passage of common length still fills them.
-_SAMPLED = np.sort(_RANDOM.integers(0, 2 * PASSAGE, (SAMPLES, PLACES)), axis=1)
+# Places in the longest walk; a shorter one is sampled at the same shares of its length.
+_SAMPLED = np.sort(_RANDOM.permutation(STEPS).reshape(SAMPLES, PLACES), axis=1)
 _SCALE = _RANDOM.integers(0, 2**63, (SAMPLES, PLACES), np.uint64) * np.uint64(2) + np.uint64(1)
 _FIRST = _RANDOM.integers(0, 2**63, SAMPLES, np.uint64)
 
@@ -60,18 +61,31 @@ def _cuts(codes: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.repeat(starts, parts) + inner * LONGEST
 
 
-def embed(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The walks' outputs, one row per step and one column per passage; 0 beyond a passage's end."""
+def embed(codes: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The walks through whole passages, by length: indices of passages, and their outputs.
+
+    Outputs have one row per step and one column per passage; 0 beyond a passage's end.
+    """
     symbols = np.append((codes % (SYMBOLS - 1) + 1).astype(np.uint8), 0)
-    ends = np.append(starts[1:], len(codes))
-    steps = int(_SAMPLED.max()) + 1
-    out = np.zeros((steps, len(starts)), np.uint8)
-    at = starts.copy()
-    for step in range(steps):
+    walking, at, ends = np.arange(len(starts)), starts, np.append(starts[1:], len(codes))
+    out = np.zeros((STEPS, len(starts)), np.uint8)
+    for step in range(STEPS):
         copied = np.where(at < ends, symbols[at], 0)
         out[step] = copied
-        at = np.minimum(at + _MOVE[step][copied], ends)
-    return out
+        move = _MOVE[step][copied]
+        if step >= STEPS - LONGEST:  # a walk that is late copies each character left once
+            move = move | (ends - at >= STEPS - step)
+        at = np.minimum(at + move, ends)
+        if (step + 1) % STRIDE == 0:
+            done, left = np.flatnonzero(at == ends), np.flatnonzero(at < ends)
+            if len(done):
+                yield walking[done], out[: step + 1].take(done, axis=1)
+                if not len(left):
+                    return
+                walking, at, ends = walking[left], at[left], ends[left]
+                kept = np.zeros((STEPS, len(left)), np.uint8)
+                kept[: step + 1] = out[: step + 1].take(left, axis=1)
+                out = kept
 
 
 def fingerprints(text: list[str]) -> np.ndarray:
@@ -83,14 +97,17 @@ def fingerprints(text: list[str]) -> np.ndarray:
     codes = np.frombuffer("".join(text[i] for i in some).encode("utf-32-le", "surrogatepass"), np.uint32)
     ends = np.cumsum([len(text[i]) for i in some])
     starts = _cuts(codes, ends)
-    copied = embed(codes, starts)
+    walks = list(embed(codes, starts))
     first = np.searchsorted(starts, np.append(0, ends[:-1]))
     for sample in range(SAMPLES):
-        value = np.full(len(starts), _FIRST[sample])
-        for place, scale in zip(_SAMPLED[sample], _SCALE[sample], strict=True):
-            value = (value ^ copied[place]) * scale
-            value ^= value >> np.uint64(32)
-        out[some, sample] = np.minimum.reduceat(value, first).astype(np.uint16)
+        values = np.empty(len(starts), np.uint64)
+        for passages, copied in walks:
+            value = np.full(len(passages), _FIRST[sample])
+            for place, scale in zip(_SAMPLED[sample] * len(copied) // STEPS, _SCALE[sample], strict=True):
+                value = (value ^ copied[place]) * scale
+                value ^= value >> np.uint64(32)
+            values[passages] = value
+        out[some, sample] = np.minimum.reduceat(values, first).astype(np.uint16)
     return out
 
 
