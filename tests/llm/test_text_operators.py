@@ -203,6 +203,43 @@ def test_disguised_identifiers_are_found_at_their_place():
     assert private_data.redact("mail a.b@c.de now") == "mail [EMAIL] now"
 
 
+# Made-up identifiers, each disguised in part or in another mix.
+MIXED = [
+    ("email", "john [at] example dot com"),
+    ("email", "john@example dot com"),
+    ("email", "john at example (dot) com"),
+    ("email", "john at example.com"),
+    ("email", "john dot doe at example dot com"),
+    ("email", "john dot doe@example.com"),
+    ("email", "john (dot) doe at mail.example dot com"),
+    ("ip", "10 dot 0 dot 0 dot 1"),
+    ("ip", "one two seven dot 0.zero [dot] 1"),
+    ("phone", "+49 30 123 four five six"),
+    ("phone", "+49 30 12345 six seven"),
+    ("card", "4111 1111 1111 111 one"),
+    ("card", "four 111 1111-1111 one one one 1"),
+]
+
+
+@pytest.mark.parametrize("kind, hidden", MIXED)
+def test_partly_disguised_identifiers_are_found_whole(kind, hidden):
+    text = f"So, {hidden}, as they said."
+    assert [(k, text[s:e]) for k, s, e in private_data.all_spans(text)[1]] == [(kind, hidden)]
+    assert private_data.redact(text) == f"So, [{kind.upper()}], as they said."
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        "Look at the dot on the map. She worked at a dot com company for one or two years, at three sites.",
+        "Find us at example.com, or at www.example.com/shop; we met at home.Then we left at 7.30 for two days.",
+        "One, two, three, four, five, six, seven, eight, nine, zero, one, two, three, four, five, six. Two plus two is four.",
+    ],
+)
+def test_prose_has_no_private_data(text):
+    assert private_data.all_spans(text) == ([], [])
+
+
 def test_private_data_of_odd_rows(odd):
     assert private_data.find_private_data(odd).where("size(spans) = 0").count() == len(ODD)
     assert sorted(map(tuple, private_data.redact_documents(odd).collect()), key=str) == sorted(ODD, key=str)

@@ -2,9 +2,10 @@
 
 Plain identifiers are matched in the text as it is. Then a chain of small
 transducers rewrites disguises: look-alike letters and digits of other
-scripts, spelled-out digits, and "at" and "dot" in words or brackets. Each
-keeps a map of offsets, so what is found in the rewritten text is reported at
-its place in the source. Spans are in code points, their end exclusive.
+scripts, spelled-out digits, and "at" and "dot" in words or brackets. Each word
+is rewritten by itself, so disguised and plain parts can mix; whether an
+identifier comes out is for the patterns to say. A map of offsets is kept, so what
+is found in the rewritten text is reported at its place in the source. Spans are in code points, their end exclusive.
 """
 
 from __future__ import annotations
@@ -38,13 +39,27 @@ FOREIGN = re.compile(f"[{''.join(map(chr, LOOKALIKES))}]")
 DIGITS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5"} | {
     "six": "6", "seven": "7", "eight": "8", "nine": "9"
 }
-_DIGIT = rf"(?:{'|'.join(DIGITS)}|[0-9]++)"
-#: Seven or more digits or groups of digits in a row, some spelled: shorter runs are ordinary counting.
-SPELLED = re.compile(rf"\b(?:plus\s+)?{_DIGIT}(?:[ -]{{0,2}}{_DIGIT}\b){{6,}}", re.IGNORECASE)
-WORD = re.compile(r"[a-z]+\s*", re.IGNORECASE)
+_NAMES = "|".join(DIGITS)
+#: A spelled digit, with what parts it from a next one, or a plus before a digit.
+SPELLED = re.compile(rf"\b(?:({_NAMES})\b(?:[ -]{{1,2}}(?=(?:{_NAMES})\b))?|plus\s{{1,3}}(?=[0-9]|(?:{_NAMES})\b))", re.IGNORECASE)
 BRACKETED = re.compile(r"\s{0,3}[\[({<]\s{0,3}(at|@|dot|\.)\s{0,3}[\])}>]\s{0,3}", re.IGNORECASE)
-SPOKEN = re.compile(r"(\s{1,3}at\s{1,3})[a-z0-9-]{1,63}((?:\s{1,3}dot\s{1,3}[a-z0-9-]{1,63}){1,4})", re.IGNORECASE)
-DOT_WORD = re.compile(r"\s+dot\s+", re.IGNORECASE)
+DOT_WORD = re.compile(r"(?<=[a-z0-9_-])\s{1,3}dot\s{1,3}(?=[a-z0-9])", re.IGNORECASE)
+_LABEL = "[a-z0-9-]{1,63}"
+_HIDDEN_DOT = r"(?:\s{1,3}dot\s{1,3}|\s{0,3}[\[({<]\s{0,3}(?:dot|\.)\s{0,3}[\])}>]\s{0,3})"
+#: "at" as a word stands for the sign only before a domain. "At the dot" and "at a dot com" are prose.
+AT_WORD = re.compile(
+    rf"(?<=[a-z0-9_%+-])\s{{1,3}}(?:at|@)\s{{1,3}}(?!(?:the|an?|this|that|each|every|any|some)\s)(?={_LABEL}(?:\.{_LABEL}){{0,4}}{_HIDDEN_DOT}[a-z0-9])",
+    re.IGNORECASE,
+)
+#: Before a domain that is written out, "at" may also name a place: "find us at example.com", "at www.example.com/shop".
+AT_DOMAIN = re.compile(
+    r"(?<![\w.%+-])([A-Za-z0-9._%+-]{1,64})(\s{1,3}(?:[Aa][Tt]|@)\s{1,3})(?!www\.)[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){0,3}\.(?:[a-z]{2,24}|[A-Z]{2,24})\b(?!/|\.?[\w-])"
+)
+NOT_MAILBOXES = frozenset(
+    "us me him her it them you is are was be been or and out up online live here there now available found find look looking looked "
+    "see visit seen shop buy sold store hosted posted published listed located website site page blog more information details "
+    "article story work works working worked read order register download start started free only".split()
+)
 
 
 class Edit(NamedTuple):
@@ -83,20 +98,20 @@ def plain_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def _spelled(text: str) -> Iterator[Edit]:
-    for run in SPELLED.finditer(text):
-        for word in WORD.finditer(text, *run.span()):
-            name = word[0].strip().lower()
-            end = word.start() + len(name)
-            yield Edit(word.start(), word.end(), "+") if name == "plus" else Edit(word.start(), end, DIGITS[name])
+    for m in SPELLED.finditer(text):
+        yield Edit(*m.span(), DIGITS[m[1].lower()] if m[1] else "+")
 
 
 def _at_and_dot(text: str) -> Iterator[Edit]:
     for m in BRACKETED.finditer(text):
         yield Edit(*m.span(), "@" if m[1].lower() in ("at", "@") else ".")
-    for m in SPOKEN.finditer(text):
-        yield Edit(*m.span(1), "@")
-        for dot in DOT_WORD.finditer(text, *m.span(2)):
-            yield Edit(*dot.span(), ".")
+    for m in DOT_WORD.finditer(text):
+        yield Edit(*m.span(), ".")
+    for m in AT_WORD.finditer(text):
+        yield Edit(*m.span(), "@")
+    for m in AT_DOMAIN.finditer(text):
+        if m[1].lower() not in NOT_MAILBOXES:
+            yield Edit(*m.span(2), "@")
 
 
 def undisguise(text: str) -> tuple[str, list[Edit]]:
@@ -142,33 +157,38 @@ def disguised_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def all_spans(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]]]:
-    """Plain spans, and these with the disguised ones that overlap none of their kind; by kind, then start."""
+    """Plain spans, and all spans, disguised ones included; by kind, then start.
+
+    A disguised identifier takes the place of plain ones that are only parts of it.
+    """
     order = lambda span: (KINDS.index(span[0]), span[1])
     plain = sorted(plain_spans(text), key=order)
-    new = [d for d in disguised_spans(text) if not any(d[0] == k and d[1] < e and s < d[2] for k, s, e in plain)]
-    return plain, sorted(plain + new, key=order)
+    every = plain
+    for new in disguised_spans(text):
+        parts = [p for p in every if p[0] == new[0] and new[1] < p[2] and p[1] < new[2]]
+        if new not in parts and all(new[1] <= s and e <= new[2] for _, s, e in parts):
+            every = [p for p in every if p not in parts] + [new]
+    return plain, sorted(every, key=order)
 
 
 def find_private_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Personal data of every whole text: ``id_col`` and spans, an array of (kind, start, end, disguised).
+    """Personal data of every whole text: ``id_col``, spans and plain_spans, arrays of (kind, start, end).
 
+    ``spans`` has all identifiers; ``plain_spans`` has what shows without rewriting disguises.
     A NULL or empty text has no spans; repeated rows give repeated rows; an empty table gives none.
     """
     narrow = bounded(docs).select(id_col, text_col)
     id_type = narrow.schema[id_col].dataType.simpleString()
-    span = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("disguised", pa.bool_())])
+    span = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text_col):
-            rows = []
-            for text in texts(batch, text_col):
-                plain, every = all_spans(text)
-                base = set(plain)
-                rows.append([{"kind": k, "start": s, "end": e, "disguised": (k, s, e) not in base} for k, s, e in every])
-            yield pa.RecordBatch.from_arrays([batch.column(id_col), pa.array(rows, pa.list_(span))], [id_col, "spans"])
-
-    kinds = "array<struct<kind: string, start: int, end: int, disguised: boolean>>"
-    return narrow.mapInArrow(run, f"`{id_col}` {id_type}, spans {kinds}")
+            found = [all_spans(text) for text in texts(batch, text_col)]
+            plain, every = (pa.array([[dict(zip(span.names, s, strict=True)) for s in f[i]] for f in found], pa.list_(span)) for i in (0, 1))
+            yield pa.RecordBatch.from_arrays([batch.column(id_col), every, plain], [id_col, "spans", "plain_spans"])
+
+    kinds = "array<struct<kind: string, start: int, end: int>>"
+    return narrow.mapInArrow(run, f"`{id_col}` {id_type}, spans {kinds}, plain_spans {kinds}")
 
 
 def redact(text: str) -> str:

@@ -56,9 +56,8 @@ def private_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     def joined(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    plain = F.filter("spans", lambda s: ~s["disguised"])
     return found.select(
-        "doc_id", *map(count, private_data.KINDS), F.sha2(joined(plain), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans")
+        "doc_id", *map(count, private_data.KINDS), F.sha2(joined(F.col("plain_spans")), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans")
     )
 
 
