@@ -259,6 +259,25 @@ def test_page_text_is_the_article_alone():
     assert page_text.main_text(PAGE) == want
 
 
+@pytest.mark.parametrize(
+    "old, new",
+    [
+        ('<div id="wrap">', '<div id="wrap" class="content with-sidebar">'),
+        ('<div id="wrap">', '<div class="site header-fixed"><main>'),
+        ("</head><body>", '</head><body><form action="/" id="page">'),
+        ("</head><body>", "<body>"),
+        ("</head><body>", ""),
+    ],
+)
+def test_wrappers_of_the_article_are_kept(old, new):
+    want = "Title & more First boldly put. Next line. Second paragraph with a link, long enough to matter."
+    assert old in PAGE and page_text.main_text(PAGE.replace(old, new)) == want
+
+
+def test_text_after_an_open_head_is_kept():
+    assert page_text.main_text("<html><head><meta charset=utf-8><title>T</title> Plain words.") == "Plain words."
+
+
 def test_pages_with_odd_markup(spark):
     pages = [
         (1, "u", None, 1),

@@ -5,7 +5,8 @@ lowered by the share of links in it. An element's density sum adds up its
 children's densities; it is largest where many dense blocks stand side by
 side, which is the article. The lowest density on the path from the body to
 that element tells content from the rest: the selection widens to a parent as
-long as another of its children reaches it.
+long as another of its children reaches it. Menus, notices and the like are left
+out before, but never an element that only wraps the page's content.
 """
 
 from __future__ import annotations
@@ -32,7 +33,9 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset(
     "a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
-BOILERPLATE = frozenset("nav footer header aside form button select dialog menu head object canvas audio video".split())
+BOILERPLATE = frozenset("nav footer header aside button select dialog menu head object canvas audio video".split())
+#: What a head can hold, besides scripts and the like; anything else begins the body.
+HEAD = frozenset("base link meta".split())
 #: Words in class, id or role that mark menus, notices, adverts, sidebars and reader comments.
 MARKS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer header "
@@ -48,23 +51,57 @@ CONTENT = frozenset({"article", "main"})
 class Element:
     """An element of the page with what its density needs."""
 
-    __slots__ = ("tag", "parent", "children", "dropped", "chars", "tags", "link_chars", "link_tags", "own", "density", "sum")
+    __slots__ = ("tag", "parent", "children", "dropped", "doubtful", "chars", "tags", "link_chars", "link_tags", "own", "density", "sum")
 
     def __init__(self, tag: str, parent: "Element | None", dropped: bool = False):
-        self.tag, self.parent, self.dropped = tag, parent, dropped
+        self.tag, self.parent, self.dropped, self.doubtful = tag, parent, dropped, False
         self.children: list[Element | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = self.own = 0
         self.density = self.sum = 0.0
 
 
-def _marked(tag: str, attributes: str, open_tags: dict[str, int]) -> bool:
-    if tag in BOILERPLATE:
-        return not (tag == "header" and any(open_tags.get(t) for t in CONTENT))
-    if tag in CONTENT or tag in ("html", "body") or not attributes:
+def _boilerplate(tag: str, open_tags: dict[str, int]) -> bool:
+    return tag in BOILERPLATE and not (tag == "header" and any(open_tags.get(t) for t in CONTENT))
+
+
+def _marked(tag: str, attributes: str) -> bool:
+    """Whether an element looks like a form or a part beside the content; it may still wrap the content."""
+    if tag == "form":
+        return True
+    if tag in CONTENT or tag in BOILERPLATE or not attributes:
         return False
     return any(not MARKS.isdisjoint(WORDS.findall(m[1].lower())) for m in NAMES.finditer(attributes))
 
 
+def _drop_marked(root: Element) -> None:
+    """Drop marked elements that lie beside the content; those that wrap it stay.
+
+    One that holds an article stays. So does one with more text than all that is unmarked around it, in the
+    article it lies in or, on a page without any, in the page. Text in links does not count.
+    """
+    found = elements(root)
+    if not any(e.doubtful for e in found):
+        return
+    text: dict[Element, int] = {}
+    unmarked: dict[Element, int] = {}  # text outside marked elements within
+    content: set[Element] = set()
+    for e in reversed(found):
+        kids = [c for c in e.children if isinstance(c, Element) and not c.dropped]
+        own = 0 if e.tag == "a" else sum(len(c.strip()) for c in e.children if isinstance(c, str))
+        text[e] = own + sum(text[k] for k in kids if e.tag != "a")
+        unmarked[e] = own + sum(unmarked[k] for k in kids if e.tag != "a" and not k.doubtful)
+        if e.tag in CONTENT and text[e] or any(k in content for k in kids):
+            content.add(e)
+    # Per element: whether it can wrap content, all text there, and the unmarked text around.
+    around = {root: (root not in content, text[root], unmarked[root])}
+    for e in found[1:]:
+        possible, total, beside = around[e.parent]
+        if e.doubtful:
+            e.dropped = e not in content and not (possible and text[e] > beside and 4 * text[e] >= total)
+            beside += unmarked[e]
+        around[e] = (True, text[e], unmarked[e]) if e.tag in CONTENT else (possible, total, beside)
+
+
 def parse(page: str) -> Element:
     """Read a page into a tree; unclosed, misnested and cut-off markup is tolerated."""
     root = Element("body", None)
@@ -80,11 +117,15 @@ def parse(page: str) -> Element:
 
     for m in MARKUP.finditer(page):
         if m.start() > at:
+            if current.tag == "head" and not page[at : m.start()].isspace():
+                close("head")
             current.children.append(page[at : m.start()])
         at = m.end()
         if not m[3]:
             continue
         tag = m[3].lower()
+        if open_tags.get("head") and not m[2] and tag not in HEAD:
+            close("head")
         if m[2]:
             if open_tags.get(tag):
                 close(tag)
@@ -93,12 +134,17 @@ def parse(page: str) -> Element:
         elif tag not in ("html", "body"):
             if tag in SIBLINGS and open_tags.get(tag) and not (tag == "li" and current.tag in ("ul", "ol")):
                 close(tag)
-            current = Element(tag, current, current.dropped or _marked(tag, m[4], open_tags))
+            current = Element(tag, current, current.dropped or _boilerplate(tag, open_tags))
+            current.doubtful = not current.dropped and _marked(tag, m[4])
             current.parent.children.append(current)
             open_tags[tag] = open_tags.get(tag, 0) + 1
     rest = page[at:]
     broken = re.search(r"<(?:[a-zA-Z/!][^<>]*)?\Z", rest)  # a tag that the end of the page cuts off
-    current.children.append(rest[: broken.start()] if broken else rest)
+    rest = rest[: broken.start()] if broken else rest
+    if current.tag == "head" and rest.strip():
+        close("head")
+    current.children.append(rest)
+    _drop_marked(root)
     return root
 
 
