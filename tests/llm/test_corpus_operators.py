@@ -242,6 +242,29 @@ def test_roles_are_repaired_at_least_cost(spark, monkeypatch, chunk):
             assert cost[c] <= cheapest(chat)
 
 
+def test_a_conversation_that_repeats_its_numbers_is_cut_into_chunks(spark, monkeypatch):
+    monkeypatch.setattr(chat_turns, "CHUNK", 50)
+    written, materialise = {}, chat_turns.session.materialise
+
+    def watched(df, purpose):
+        written[purpose] = materialise(df, purpose)
+        return written[purpose]
+
+    monkeypatch.setattr(chat_turns.session, "materialise", watched)
+    # Made-up turns: most have no conversation, few numbers and equal texts.
+    rows = [(None, i % 3, "user", f"t{i % 2}") for i in range(2000)] + [(i % 40, i // 40, "assistant", f"a{i}") for i in range(200)]
+    df = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string").repartition(5)
+    found = chat_turns.repair_turns(df).collect()
+    places = defaultdict(list)
+    for r in found:
+        places[r.conv_id].append((r.position, r.turn))
+    assert len(found) == len(rows)
+    assert written["chat-chunks"].where("__conv = ''").count() == 2000 / 50
+    for own in places.values():
+        own.sort()
+        assert [p for p, _ in own] == list(range(len(own))) and [t for _, t in own] == sorted(t for _, t in own)
+
+
 def test_chats_of_odd_rows(spark):
     rows = [(None, None, None, None), (1, 0, "user", "a"), (1, 0, "user", "a"), (2, 5, "assistant", "")]
     df = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")

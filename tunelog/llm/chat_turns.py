@@ -4,8 +4,8 @@ A legal conversation is an optional system turn, then user and assistant in
 alternation, ending with the assistant. A small automaton states this. For
 every turn it may keep the role, relabel the turn, merge it into the one
 before, or put an empty turn in between, each at a cost; dynamic programming
-finds the cheapest way through. A conversation of any length is cut into
-chunks: each chunk is first reduced to a matrix of costs between states, these are chained,
+finds the cheapest way through. Turns are numbered in order over ranges of
+rows, and a conversation of any length is cut into chunks of so many turns: each chunk is first reduced to a matrix of costs between states, these are chained,
 and then every chunk is repaired on its own between the states found for its ends.
 """
 
@@ -14,11 +14,16 @@ from __future__ import annotations
 from collections.abc import Iterator
 from itertools import product
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelog import session
+from tunelog.llm.support import bounded
 
 ROLES = ("system", "user", "assistant")
 START = 3  # the state before any turn; the others are the role of the last turn
@@ -26,6 +31,7 @@ STATES = 4
 MERGE, RELABEL, INSERT = 1.0, 1.5, 2.0
 NEVER = float("inf")
 CHUNK = 1024
+LEADING = 256  # characters of a text that order turns of one number and role
 OPEN, CLOSE = "<|{}|>\n", "<|end|>\n"
 
 #: Roles that are put in, empty, between the last turn and the next where these may not follow each other.
@@ -154,32 +160,76 @@ def _render(tables: Iterator[pd.DataFrame], columns: list[str]) -> Iterator[pd.D
         yield part[columns].assign(repaired_role=[ROLES[r] for r in path], action=actions, rendered=rendered)
 
 
+def _count_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sorted rows with their task's number and their place, from 0, among the task's rows of their conversation."""
+    part, conversation, seen = TaskContext.get().partitionId(), None, 0
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        runs = pc.run_end_encode(batch.column("__conv"))
+        sizes = np.diff(runs.run_ends.to_numpy(), prepend=0)
+        places = np.arange(batch.num_rows) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        if runs.values[0].as_py() == conversation:
+            places[: sizes[0]] += seen
+        conversation, seen = runs.values[-1].as_py(), int(places[-1]) + 1
+        added = [pa.array(np.full(batch.num_rows, part, np.int32)), pa.array(places)]
+        yield pa.RecordBatch.from_arrays([*batch.columns, *added], [*batch.schema.names, "__part", "__place"])
+
+
+def number_turns(prepared: DataFrame, order: list[str]) -> DataFrame:
+    """Rows with position, their place from 0 in their conversation (``__conv``) in the given order.
+
+    Rows are dealt out by ranges of the order, so a conversation of any size spreads over tasks. One
+    row per range reaches the driver, which tells how many turns came before in earlier ranges.
+    """
+    spark = prepared.sparkSession
+    keys = ["__conv", *order]
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dealt = bounded(prepared).repartitionByRange(ranges, *keys).sortWithinPartitions(*keys).drop("__leading", "__rest", "__row")
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in dealt.schema)
+    stored = session.materialise(dealt.mapInArrow(_count_on, f"{fields}, __part int, __place long"), "chat-turns")
+    before, conversation, total = [], None, 0
+    tails = stored.groupBy("__part").agg(F.min("__conv").alias("first"), F.max(F.struct("__conv", "__place")).alias("tail"))
+    for r in sorted(tails.collect(), key=lambda r: r["__part"]):
+        earlier = total if r["first"] == conversation else 0
+        before.append((r["__part"], r["first"], earlier))
+        total = r["tail"]["__place"] + 1 + (earlier if r["tail"]["__conv"] == r["first"] else 0)
+        conversation = r["tail"]["__conv"]
+    offsets = F.broadcast(spark.createDataFrame(before, "__part int, __conv string, __before long"))
+    position = F.col("__place") + F.coalesce("__before", F.lit(0))
+    return stored.join(offsets, ["__part", "__conv"], "left").withColumn("position", position).drop("__part", "__place", "__before")
+
+
 def repair_turns(
     turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role", text_col: str = "text"
 ) -> DataFrame:
     """Repair and render every conversation, one row per given turn.
 
-    Returns ``conv_col``, ``turn_col``, position (from 0 in a chunk of turns), ``role_col``, repaired_role, action
-    and rendered. The rendered parts of a conversation, joined in the order of turn and position, are
+    Returns ``conv_col``, ``turn_col``, position (from 0 in the conversation), ``role_col``, repaired_role, action
+    and rendered. The rendered parts of a conversation, joined in the order of position, are
     its text for training; nothing is dropped. Turns with an unknown or missing role are
-    relabelled, a missing text is empty, turns that repeat a number follow each other by role and text, and rows
-    without a conversation's id form one conversation. An empty table gives no rows.
+    relabelled, a missing text is empty, turns that repeat a number follow each other by role and the start of their
+    text, and rows without a conversation's id form one conversation. An empty table gives no rows.
     """
+    text = F.col(text_col)
     prepared = turns.select(
-        F.col(conv_col),
-        F.col(turn_col),
-        F.col(role_col),
-        F.coalesce(F.col(conv_col).cast("string"), F.lit("")).alias("__conv"),
-        F.coalesce(F.floor(F.col(turn_col) / CHUNK), F.lit(-1)).cast("long").alias("__chunk"),
+        F.col(conv_col).alias("__id"),
+        F.col(turn_col).alias("__turn"),
         F.col(role_col).alias("__role"),
-        F.col(text_col).alias("__text"),
+        F.coalesce(F.col(conv_col).cast("string"), F.lit("")).alias("__conv"),
+        text.alias("__text"),
+        F.substring(text, 1, LEADING).alias("__leading"),
+        F.xxhash64(text).alias("__rest"),
+        F.monotonically_increasing_id().alias("__row"),  # equal rows spread over ranges, too
     )
-    keys, order = ["__conv", "__chunk"], [turn_col, "__role", "__text"]
+    numbered = number_turns(prepared, ["__turn", "__role", "__leading", "__rest", "__row"])
+    numbered = numbered.withColumn("__chunk", F.floor(F.col("position") / CHUNK).cast("long"))
+    keys = ["__conv", "__chunk"]
     costs = (
-        prepared.select("__conv", "__chunk", turn_col, "__role", "__text")
+        numbered.select(*keys, "position", "__role")
         .repartition(*keys)
-        .sortWithinPartitions(*keys, *order)
-        .select("__conv", "__chunk", "__role")
+        .sortWithinPartitions(*keys, "position")
+        .select(*keys, "__role")
         .mapInPandas(_reduce, "__conv string, __chunk long, costs array<double>")
     )
     ends = (
@@ -188,22 +238,23 @@ def repair_turns(
         .mapInPandas(_chain, "__conv string, __chunk long, entry int, exit int, last boolean")
     )
     ends = session.materialise(ends, "chat-chunks")
-    columns = [conv_col, turn_col, role_col]
-    given = ", ".join(f"`{c}` {prepared.schema[c].dataType.simpleString()}" for c in columns)
+    columns = ["__id", "__turn", "position", "__role"]
+    given = ", ".join(f"{c} {numbered.schema[c].dataType.simpleString()}" for c in columns)
     repaired = (
-        prepared.join(ends, keys)
+        numbered.join(ends, keys)
         .repartition(*keys)
-        .sortWithinPartitions(*keys, *order)
-        .mapInPandas(lambda t: _numbered(_render(t, columns)), f"{given}, repaired_role string, action string, rendered string, position int")
+        .sortWithinPartitions(*keys, "position")
+        .mapInPandas(lambda t: _together(_render(t, columns)), f"{given}, repaired_role string, action string, rendered string")
     )
-    return repaired.select(conv_col, turn_col, "position", role_col, "repaired_role", "action", "rendered")
+    named = [F.col("__id").alias(conv_col), F.col("__turn").alias(turn_col), "position", F.col("__role").alias(role_col)]
+    return repaired.select(*named, "repaired_role", "action", "rendered")
 
 
-def _numbered(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The parts with their rows numbered, put together to tables of some thousand rows."""
+def _together(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The parts put together to tables of some thousand rows."""
     held, size = [], 0
     for part in parts:
-        held.append(part.assign(position=range(len(part))))
+        held.append(part)
         size += len(part)
         if size >= 4096:
             yield pd.concat(held, ignore_index=True)
@@ -212,7 +263,7 @@ def _numbered(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.concat(held, ignore_index=True)
 
 
-def conversation_texts(repaired: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn") -> DataFrame:
+def conversation_texts(repaired: DataFrame, conv_col: str = "conv_id") -> DataFrame:
     """One row per conversation with its whole rendered text, for conversations that fit a single value."""
-    parts = F.sort_array(F.collect_list(F.struct(turn_col, "position", "rendered")))
+    parts = F.sort_array(F.collect_list(F.struct("position", "rendered")))
     return repaired.groupBy(conv_col).agg(F.array_join(parts["rendered"], "").alias("text"))
