@@ -198,6 +198,14 @@ def test_language_of_held_out_documents(spark, sf001, odd, pieces_path):
     assert odd.limit(0).select(language.language_of(odd, nothing)).count() == 0
 
 
+def test_documents_without_any_label_are_kept(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").limit(50).withColumn("lang", F.lit(None).cast("string"))
+    digits = docs.limit(1).withColumn("text", F.lit("12 34"))
+    kept = corpus_pipeline.identify_language(spark, docs.unionByName(digits), sf001)
+    assert kept.columns == docs.columns
+    assert kept.count() == docs.where(F.col("text").rlike(r"\p{L}")).count() > 40
+
+
 def cheapest(given_roles):
     """The least cost over all ways to name the turns."""
     best = float("inf")

@@ -187,7 +187,8 @@ def train(
 ) -> Model:
     """Fit piece probabilities on about ``rows`` labelled texts, chosen by hash; fewer if there are no more.
 
-    Rows without a text or a label are left out. Only sums per piece and language reach the driver.
+    Rows without a text or a label are left out. Without any labelled words the model knows no
+    language: every text is then ``und``. Only sums per piece and language reach the driver.
     """
     spark = labelled.sparkSession
     pieces = read_pieces(read_file(spark, vocabulary_path))
@@ -256,6 +257,11 @@ def language_of(frame: DataFrame, model: Model, text_col: str = "text") -> Colum
 
 
 def keep_identified(docs: DataFrame, model: Model, text_col: str = "text", least: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` whose language is identified with a score of at least ``least``, unchanged."""
+    """The rows of ``docs`` whose language is identified with a score of at least ``least``, unchanged.
+
+    A model that was trained without labels can identify none; then all rows whose text has a letter are kept.
+    """
     marked = docs.withColumn("__language", language_of(docs, model, text_col))
+    if model.languages == [UNKNOWN]:
+        return marked.where("__language.score > 0").drop("__language")
     return marked.where((F.col("__language.lang") != UNKNOWN) & (F.col("__language.score") >= least)).drop("__language")
