@@ -103,6 +103,16 @@ def test_exact_copies_match_brute_force(odd):
     assert exact_copies.exact_copies(odd.limit(0)).count() == exact_copies.drop_exact_copies(odd.limit(0)).count() == 0
 
 
+def test_filters_split_further_as_rows_grow(spark, monkeypatch):
+    monkeypatch.setattr(exact_copies, "GROUP_ROWS", 1)
+    hashes = [int(h) for h in np.random.default_rng(1).integers(-(2**63), 2**63 - 1, 5000)]
+    rows = spark.createDataFrame([(h,) for h in hashes + hashes[:700]], "fingerprint long").repartition(3)
+    bits = exact_copies.quotient_bits(5700)
+    filters = exact_copies.build_filters(rows, bits)
+    assert bits == 13 and filters.select("quotient").distinct().count() > 1024
+    assert sorted(r[0] for r in exact_copies.repeated_fingerprints(filters, bits).collect()) == sorted(hashes[:700])
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.integers(1, 64), max_size=200))
 def test_packing_plan_places_every_piece_once(lengths):

@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from tunelog import session
 from tunelog.llm.support import MASK_BITS, bounded, masked, membership_mask, slices, text_udf
 
-QUOTIENT_BITS = 10
-REMAINDER_BITS = 64 - QUOTIENT_BITS
+LEAST_BITS, MOST_BITS = 10, 30  # of a quotient
+GROUP_ROWS = 1 << 17  # rows whose fingerprints share a quotient, on average at most
+BATCH_QUOTIENTS = 1024
 
 
 def normalised(column: pa.Array) -> pa.Array:
@@ -56,7 +57,12 @@ def digest_rows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     return narrow.mapInArrow(run, f"`{id_col}` {id_type}, text_sha256 string, fingerprint long")
 
 
-def build_filters(fingerprints: DataFrame) -> DataFrame:
+def quotient_bits(rows: int) -> int:
+    """Leading bits that make up the quotient, so that the part of a filter merged at once does not grow with the rows."""
+    return min(MOST_BITS, max(LEAST_BITS, (-(-rows // GROUP_ROWS) - 1).bit_length()))
+
+
+def build_filters(fingerprints: DataFrame, bits: int) -> DataFrame:
     """One counting quotient filter per task: a row (quotient, remainders, counts) for each of its quotients."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,15 +70,17 @@ def build_filters(fingerprints: DataFrame) -> DataFrame:
         if not values:
             return
         found, counts = np.unique(np.concatenate(values), return_counts=True)
-        quotients = (found >> np.uint64(REMAINDER_BITS)).astype(np.int32)
-        remainders = found & np.uint64((1 << REMAINDER_BITS) - 1)
+        quotients = (found >> np.uint64(64 - bits)).astype(np.int32)
+        remainders = found & np.uint64((1 << 64 - bits) - 1)
         starts = np.flatnonzero(np.diff(quotients, prepend=-1))
-        for start, end in zip(starts, [*starts[1:], len(found)], strict=True):
+        ends = np.append(starts[1:], len(found))
+        for at in range(0, len(starts), BATCH_QUOTIENTS):
+            runs = list(zip(starts[at : at + BATCH_QUOTIENTS], ends[at : at + BATCH_QUOTIENTS], strict=True))
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array([quotients[start]]),
-                    pa.array([remainders[start:end].tobytes()]),
-                    pa.array([counts[start:end].astype(np.int64).tobytes()]),
+                    pa.array(quotients[starts[at : at + BATCH_QUOTIENTS]]),
+                    pa.array([remainders[start:end].tobytes() for start, end in runs], pa.binary()),
+                    pa.array([counts[start:end].astype(np.int64).tobytes() for start, end in runs], pa.binary()),
                 ],
                 ["quotient", "remainders", "counts"],
             )
@@ -80,7 +88,7 @@ def build_filters(fingerprints: DataFrame) -> DataFrame:
     return fingerprints.mapInArrow(run, "quotient int, remainders binary, counts binary")
 
 
-def repeated_fingerprints(filters: DataFrame) -> DataFrame:
+def repeated_fingerprints(filters: DataFrame, bits: int) -> DataFrame:
     """Merge the filters and return the fingerprints that count more than one."""
 
     def merge(part: pd.DataFrame) -> pd.DataFrame:
@@ -90,7 +98,7 @@ def repeated_fingerprints(filters: DataFrame) -> DataFrame:
         remainders, counts = remainders[order], counts[order]
         starts = np.flatnonzero(np.diff(remainders, prepend=~remainders[:1]))
         repeated = remainders[starts][np.add.reduceat(counts, starts) > 1]
-        quotient = np.uint64(part["quotient"].iloc[0]) << np.uint64(REMAINDER_BITS)
+        quotient = np.uint64(part["quotient"].iloc[0]) << np.uint64(64 - bits)
         return pd.DataFrame({"fingerprint": (repeated | quotient).view(np.int64)})
 
     return filters.groupBy("quotient").applyInPandas(merge, "fingerprint long")
@@ -98,7 +106,9 @@ def repeated_fingerprints(filters: DataFrame) -> DataFrame:
 
 def possible_copy(docs: DataFrame, text_col: str, digests: DataFrame, mask_bits: int = MASK_BITS):
     """A column with the normalised bytes of texts that may have a copy, NULL for those that have none."""
-    mask = membership_mask(repeated_fingerprints(build_filters(digests.select("fingerprint"))), "fingerprint", mask_bits)
+    bits = quotient_bits(digests.count())
+    filters = build_filters(digests.select("fingerprint"), bits)
+    mask = membership_mask(repeated_fingerprints(filters, bits), "fingerprint", mask_bits)
     shared = docs.sparkSession.sparkContext.broadcast(mask)
 
     def suspect(column: pa.Array) -> pa.Array:
