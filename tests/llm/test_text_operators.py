@@ -55,6 +55,16 @@ def test_shards_are_even_and_gapless(spark):
     assert all(sorted(p) == list(range(len(p))) for p in place.values())
 
 
+def test_shards_are_even_when_an_id_repeats(spark):
+    rows = [(i if i % 3 else None if i % 2 else 0, "x" * 50) for i in range(6000)]
+    out = sharding.assign_shards(spark.createDataFrame(rows, "doc_id long, text string"), 5).collect()
+    load, place = Counter(r.shard for r in out), defaultdict(list)
+    for r in out:
+        place[r.shard].append(r.slot)
+    assert len(out) == 6000 and max(load.values()) < 1.01 * min(load.values())
+    assert all(sorted(p) == list(range(len(p))) for p in place.values())
+
+
 def test_shards_of_odd_rows(spark, odd):
     assert sharding.assign_shards(odd, 4).count() == len(ODD)
     assert sharding.assign_shards(odd.limit(0), 4).count() == 0
