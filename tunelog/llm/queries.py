@@ -1,6 +1,6 @@
 """Ready-to-run corpus queries: each takes a session and a data folder and returns a DataFrame.
 
-They read the whole ``documents``, ``pages`` or ``conversations`` table. The
+They read the whole ``documents``, ``pages``, ``embeddings`` or ``conversations`` table. The
 folder with the public tokenizer files comes from the environment variable
 TOKENIZER_DIR.
 """
@@ -12,17 +12,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunelog import session
 from tunelog.llm import (
     byte_pairs,
     chat_turns,
     edit_fingerprints,
     exact_copies,
     language,
+    merge_automaton,
     packing,
     page_text,
+    pivot_clusters,
     private_data,
     sharding,
     shingle_join,
+    spelling_variants,
 )
 from tunelog.sources.tables import read_table
 
@@ -105,3 +109,21 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language.train(docs.where(~held_out), tokenizer_file("piece_bpe_32k.model"))
     found = docs.select("doc_id", held_out.alias("held_out"), language.language_of(docs, model).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def automaton_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts of every document by a tokenizer with special tokens, with digests of its ids and of what they decode to."""
+    docs = read_table(spark, folder, "documents")
+    return merge_automaton.encode_texts(docs, tokenizer_file("byte_bpe_50k.json"), digests=True)
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every complete embedding's cluster of sixteen, after the centroids have moved three times."""
+    return pivot_clusters.cluster_vectors(read_table(spark, folder, "embeddings"), clusters=16, rounds=3)
+
+
+def word_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """All frequent words with the spelling they are a variant of; one run of letters in 97 is misspelt on purpose."""
+    docs = read_table(spark, folder, "documents")
+    words = session.materialise(spelling_variants.count_words(docs, misspell_every=97), "words")
+    return spelling_variants.spelling_variants(words)
