@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -228,7 +229,9 @@ MIXED = [
     ("email", "john [at] example dot com"),
     ("email", "john@example dot com"),
     ("email", "john at example (dot) com"),
-    ("email", "john at example.com"),
+    ("email", "john.doe at example.com"),
+    ("email", "john88 at example.com"),
+    ("email", "ann at mail.a.b.c.d.example dot org"),
     ("email", "john dot doe at example dot com"),
     ("email", "john dot doe@example.com"),
     ("email", "john (dot) doe at mail.example dot com"),
@@ -244,7 +247,9 @@ MIXED = [
 @pytest.mark.parametrize("kind, hidden", MIXED)
 def test_partly_disguised_identifiers_are_found_whole(kind, hidden):
     text = f"So, {hidden}, as they said."
-    assert [(k, text[s:e]) for k, s, e in private_data.all_spans(text)[1]] == [(kind, hidden)]
+    plain, every = private_data.all_spans(text)
+    assert set(plain) <= set(every)
+    assert [(k, text[s:e]) for k, s, e in every if (k, s, e) not in plain] == [(kind, hidden)]
     assert private_data.redact(text) == f"So, [{kind.upper()}], as they said."
 
 
@@ -253,6 +258,8 @@ def test_partly_disguised_identifiers_are_found_whole(kind, hidden):
     [
         "Look at the dot on the map. She worked at a dot com company for one or two years, at three sites.",
         "Find us at example.com, or at www.example.com/shop; we met at home.Then we left at 7.30 for two days.",
+        "She bought shoes at zappos.com after reviews at yelp.com and news at bbc.co.uk. Contact us at example.com, or write to us @ example.com.",
+        "Look at polka dot dresses. The check-in at example.com is open until 5 at example.org.",
         "One, two, three, four, five, six, seven, eight, nine, zero, one, two, three, four, five, six. Two plus two is four.",
     ],
 )
@@ -260,6 +267,34 @@ def test_prose_has_no_private_data(text):
     assert private_data.all_spans(text) == ([], [])
 
 
+def test_words_that_lead_to_an_address():
+    # Made-up addresses.
+    for lead in ("email", "Contact", "write to", "her e-mail is:"):
+        assert private_data.redact(f"{lead} john at example.com.") == f"{lead} [EMAIL]."
+
+
+def test_a_number_does_not_grow_by_one_word():
+    plain, every = private_data.all_spans("call +49 30 1234567 one day")
+    assert plain == every == [("phone", 5, 19)]
+
+
+@settings(max_examples=400, deadline=None)
+@given(st.lists(st.sampled_from([*"ab1@.+ ", " at ", " dot ", "[at]", "(dot)", " one", "com", "ａ", "4111 1111 1111 1111", "+4930123456", "10.0.0.1"]), max_size=25))
+def test_plain_spans_stay_beside_disguised_ones(parts):
+    text = "".join(parts)
+    plain, every = private_data.all_spans(text)
+    assert plain == sorted(private_data.plain_spans(text), key=lambda s: (private_data.KINDS.index(s[0]), s[1]))
+    assert not Counter(plain) - Counter(every) and len(set(every)) == len(every)
+    assert all(0 <= start < end <= len(text) for _, start, end in every)
+
+
+def test_very_many_disguised_addresses_take_linear_time():
+    text = "jo.doe at example dot com, " * 100_000
+    started = time.monotonic()
+    assert len(private_data.all_spans(text)[1]) == 100_000
+    assert time.monotonic() - started < 30
+
+
 def test_private_data_of_odd_rows(odd):
     assert private_data.find_private_data(odd).where("size(spans) = 0").count() == len(ODD)
     assert sorted(map(tuple, private_data.redact_documents(odd).collect()), key=str) == sorted(ODD, key=str)

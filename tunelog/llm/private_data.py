@@ -44,22 +44,16 @@ _NAMES = "|".join(DIGITS)
 SPELLED = re.compile(rf"\b(?:({_NAMES})\b(?:[ -]{{1,2}}(?=(?:{_NAMES})\b))?|plus\s{{1,3}}(?=[0-9]|(?:{_NAMES})\b))", re.IGNORECASE)
 BRACKETED = re.compile(r"\s{0,3}[\[({<]\s{0,3}(at|@|dot|\.)\s{0,3}[\])}>]\s{0,3}", re.IGNORECASE)
 DOT_WORD = re.compile(r"(?<=[a-z0-9_-])\s{1,3}dot\s{1,3}(?=[a-z0-9])", re.IGNORECASE)
-_LABEL = "[a-z0-9-]{1,63}"
 _HIDDEN_DOT = r"(?:\s{1,3}dot\s{1,3}|\s{0,3}[\[({<]\s{0,3}(?:dot|\.)\s{0,3}[\])}>]\s{0,3})"
-#: "at" as a word stands for the sign only before a domain. "At the dot" and "at a dot com" are prose.
-AT_WORD = re.compile(
-    rf"(?<=[a-z0-9_%+-])\s{{1,3}}(?:at|@)\s{{1,3}}(?!(?:the|an?|this|that|each|every|any|some)\s)(?={_LABEL}(?:\.{_LABEL}){{0,4}}{_HIDDEN_DOT}[a-z0-9])",
-    re.IGNORECASE,
-)
-#: Before a domain that is written out, "at" may also name a place: "find us at example.com", "at www.example.com/shop".
-AT_DOMAIN = re.compile(
-    r"(?<![\w.%+-])([A-Za-z0-9._%+-]{1,64})(\s{1,3}(?:[Aa][Tt]|@)\s{1,3})(?!www\.)[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){0,3}\.(?:[a-z]{2,24}|[A-Z]{2,24})\b(?!/|\.?[\w-])"
-)
-NOT_MAILBOXES = frozenset(
-    "us me him her it them you is are was be been or and out up online live here there now available found find look looking looked "
-    "see visit seen shop buy sold store hosted posted published listed located website site page blog more information details "
-    "article story work works working worked read order register download start started free only".split()
-)
+#: "at" or a lone sign before a domain, whose dots may be hidden too. Whether it stands for the sign is for the words around it to say.
+AT_WORD = re.compile(rf"\s{{1,3}}(?:at|@)\s{{1,3}}(?=([a-z0-9-]++(?:(?:\.|{_HIDDEN_DOT})[a-z0-9-]++)++))", re.IGNORECASE)
+HIDDEN_BEFORE = re.compile(rf"{_HIDDEN_DOT}\Z", re.IGNORECASE)
+#: Local parts that no word of prose looks like: parts joined by dots or underscores, or a name with a number.
+NOT_A_WORD = re.compile(r"[A-Za-z][A-Za-z0-9+-]*(?:[._][A-Za-z0-9+-]+)+|[A-Za-z]{2,}[0-9]+")
+#: What leads to an address: "email", "contact me", "write to", "e-mail is:".
+LEADS_TO_ADDRESS = re.compile(r"\b(?:e-?mail|mail|contact|write|reach|address)(?:\s(?:me|us|him|her|them))?(?:\s(?:to|is|at))?\s?:?\s{1,3}\Z", re.IGNORECASE)
+PRONOUNS = frozenset("me us him her them you it".split())
+DETERMINERS = frozenset("the a an this that each every any some".split())
 
 
 class Edit(NamedTuple):
@@ -102,28 +96,49 @@ def _spelled(text: str) -> Iterator[Edit]:
         yield Edit(*m.span(), DIGITS[m[1].lower()] if m[1] else "+")
 
 
+def _stands_for_sign(text: str, at: re.Match) -> bool:
+    """Whether "at" before a domain makes an address of the word before it; in "shoes at example.com" it names a place.
+
+    An address shows by a local part that is no plain word, by a domain with hidden dots, or by words such as "email" that lead to it.
+    """
+    domain, end = at[1], at.end(1)
+    start = at.start()
+    while start and text[start - 1] in LOCAL_PART:
+        start -= 1
+    local = text[start : at.start()]
+    last = re.split(r"[^A-Za-z0-9]", domain)[-1]
+    if not local or not (last.isalpha() and len(last) > 1 and (last.islower() or last.isupper())):
+        return False
+    if domain.lower().startswith("www.") or text[end : end + 1] == "/":
+        return False
+    if NOT_A_WORD.fullmatch(local) or HIDDEN_BEFORE.search(text[max(0, start - 12) : start]):
+        return True
+    if local.lower() not in PRONOUNS and LEADS_TO_ADDRESS.search(text[max(0, start - 30) : start]):
+        return True
+    # "At the dot com" and "at polka dot dresses" are prose.
+    return not re.fullmatch(r"[A-Za-z0-9.-]+", domain) and re.match("[A-Za-z0-9-]+", domain)[0].lower() not in DETERMINERS and len(last) <= 4
+
+
 def _at_and_dot(text: str) -> Iterator[Edit]:
     for m in BRACKETED.finditer(text):
         yield Edit(*m.span(), "@" if m[1].lower() in ("at", "@") else ".")
     for m in DOT_WORD.finditer(text):
         yield Edit(*m.span(), ".")
     for m in AT_WORD.finditer(text):
-        yield Edit(*m.span(), "@")
-    for m in AT_DOMAIN.finditer(text):
-        if m[1].lower() not in NOT_MAILBOXES:
-            yield Edit(*m.span(2), "@")
+        if _stands_for_sign(text, m):
+            yield Edit(*m.span(), "@")
 
 
 def undisguise(text: str) -> tuple[str, list[Edit]]:
     """The text with disguises rewritten, and the edits to the source that do it, in order."""
     plain = text.translate(LOOKALIKES) if FOREIGN.search(text) else text  # one character for one: offsets hold
-    edits = [Edit(i, i + 1, plain[i]) for i in (m.start() for m in FOREIGN.finditer(text))] if plain != text else []
-    longer = sorted([*_spelled(plain), *_at_and_dot(plain)])
-    kept: list[Edit] = []
-    for edit in longer:
-        if not kept or edit.start >= kept[-1].end:
-            kept.append(edit)
-    edits = sorted([e for e in edits if not any(k.start <= e.start < k.end for k in kept)] + kept) if kept else edits
+    letters = [Edit(*m.span(), plain[m.start()]) for m in FOREIGN.finditer(text)] if plain != text else []
+    edits: list[Edit] = []
+    # A longer edit comes before the letters in it.
+    for edit in sorted([*letters, *_spelled(plain), *_at_and_dot(plain)], key=lambda e: (e.start, -e.end)):
+        if edits and edit.start < edits[-1].end:
+            continue
+        edits.append(edit)
     parts, at = [], 0
     for edit in edits:
         parts += [plain[at : edit.start], edit.text]
@@ -131,8 +146,11 @@ def undisguise(text: str) -> tuple[str, list[Edit]]:
     return "".join([*parts, plain[at:]]), edits
 
 
-def disguised_spans(text: str) -> list[tuple[str, int, int]]:
-    """(kind, start, end) in the source of identifiers that show only once disguises are rewritten."""
+def disguised_spans(text: str) -> list[tuple[str, int, int, int]]:
+    """(kind, start, end, spelled) in the source of identifiers that show only once disguises are rewritten.
+
+    ``spelled`` is the number of rewritten parts in it.
+    """
     rewritten, edits = undisguise(text)
     if not edits:
         return []
@@ -151,24 +169,30 @@ def disguised_spans(text: str) -> list[tuple[str, int, int]]:
 
     found = []
     for kind, start, end in plain_spans(rewritten):
-        if bisect_right(starts, end - 1) > bisect_right(starts, start - 1):  # it holds an edit
-            found.append((kind, source(start, False), source(end - 1, True)))
+        if held := bisect_right(starts, end - 1) - bisect_right(starts, start - 1):
+            found.append((kind, source(start, False), source(end - 1, True), held))
     return found
 
 
 def all_spans(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]]]:
     """Plain spans, and all spans, disguised ones included; by kind, then start.
 
-    A disguised identifier takes the place of plain ones that are only parts of it.
+    Plain spans always stay. A disguised one may overlap them, but adds something: it is no part of a plain one, and a number that
+    is complete without it takes two spelled digits at least to grow ("+49 30 1234567 one day" has one number).
     """
-    order = lambda span: (KINDS.index(span[0]), span[1])
+    order = lambda span: (KINDS.index(span[0]), *span[1:])
     plain = sorted(plain_spans(text), key=order)
-    every = plain
-    for new in disguised_spans(text):
-        parts = [p for p in every if p[0] == new[0] and new[1] < p[2] and p[1] < new[2]]
-        if new not in parts and all(new[1] <= s and e <= new[2] for _, s, e in parts):
-            every = [p for p in every if p not in parts] + [new]
-    return plain, sorted(every, key=order)
+    ends = {kind: [end for k, _, end in plain if k == kind] for kind in KINDS}
+    starts = {kind: [start for k, start, _ in plain if k == kind] for kind in KINDS}
+    new = []
+    for kind, start, end, parts in disguised_spans(text):
+        first = bisect_right(ends[kind], start)  # the first plain one that ends behind its start
+        if first < len(ends[kind]) and (at := starts[kind][first]) < end:
+            inside = at <= start and end <= ends[kind][first]
+            if inside or (kind in ("card", "phone") and parts < 2):
+                continue
+        new.append((kind, start, end))
+    return plain, sorted(plain + new, key=order)
 
 
 def find_private_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -192,7 +216,10 @@ def find_private_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 
 def redact(text: str) -> str:
-    """The text with every identifier replaced by its kind in brackets, such as ``[EMAIL]``."""
+    """The text with every identifier replaced by its kind in brackets, such as ``[EMAIL]``.
+
+    Identifiers that overlap are replaced together, by the kind of the one that starts first, the longest of these.
+    """
     parts, at = [], 0
     for kind, start, end in sorted(all_spans(text)[1], key=lambda s: (s[1], -s[2])):
         if start >= at:
