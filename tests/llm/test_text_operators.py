@@ -329,6 +329,45 @@ def test_wrappers_of_the_article_are_kept(old, new):
     assert old in PAGE and page_text.main_text(PAGE.replace(old, new)) == want
 
 
+PLAIN_WORDS = "Plain words of an article that is long enough. " * 4
+UNNAMED = f"""<html><body><div><a href="/">Home</a> <a href="/b">Blog</a> <a href="/c">About us</a></div>
+<div><h1>A title</h1><p>{PLAIN_WORDS}</p><p>Short.</p><div><a href="/d">More of this</a></div><p>{PLAIN_WORDS}</p></div>
+<div>Copyright 2024 Example Company, all rights reserved</div></body></html>"""
+
+
+def test_density_finds_the_article_among_unnamed_blocks():
+    assert page_text.main_text(UNNAMED) == f"A title {PLAIN_WORDS}Short. {PLAIN_WORDS}".strip()
+
+
+def test_parts_of_an_article_are_joined():
+    half = f"<div><p>{PLAIN_WORDS}</p><p>{PLAIN_WORDS}</p></div>"
+    page = f"<div><h2>Title</h2><p>By Jo</p>{half}<div><a href=x>Other</a></div>{half}</div><div>Imprint</div>"
+    assert page_text.main_text(page) == f"Title By Jo {PLAIN_WORDS * 4}".strip()
+
+
+def test_text_straight_in_the_body():
+    page = f"<body><ul><li><a href=x>Home</a></ul><h1>Title</h1><p>{PLAIN_WORDS}<p>End.</p><div>Imprint</div>"
+    assert page_text.main_text(page) == f"Title {PLAIN_WORDS}End."
+
+
+def test_names_are_only_hints_on_the_given_pages(spark, sf001):
+    """Without class and id values, and with every named block a plain one, nearly all given pages give the same text."""
+    pages = [r.html for r in spark.read.parquet(f"{sf001}/pages.parquet").select("html").collect() if r.html]
+    want = [page_text.main_text(p) for p in pages]
+    bare = [re.sub(r'\s(class|id)="[^"]*"', "", p) for p in pages]
+    assert [page_text.main_text(p) for p in bare] == want
+    blocks = [re.sub(r"<(/?)(nav|article|footer)\b", r"<\1div", p) for p in bare]
+    same = [page_text.main_text(p) == w for p, w in zip(blocks, want, strict=True)]
+    assert sum(same) >= 0.97 * len(same)
+
+
+@pytest.mark.parametrize("junk", ["<script ", "<svg ", "<! ", '<a "', "<!-- ", "<a '<b \""])
+def test_broken_markup_is_read_in_linear_time(junk):
+    started = time.monotonic()
+    page_text.main_text("<p>x</p>" + junk * (5_000_000 // len(junk)))
+    assert time.monotonic() - started < 20
+
+
 def test_text_after_an_open_head_is_kept():
     assert page_text.main_text("<html><head><meta charset=utf-8><title>T</title> Plain words.") == "Plain words."
 

@@ -3,10 +3,12 @@
 A page is read into a tree. Every element gets its characters per tag,
 lowered by the share of links in it. An element's density sum adds up its
 children's densities; it is largest where many dense blocks stand side by
-side, which is the article. The lowest density on the path from the body to
-that element tells content from the rest: the selection widens to a parent as
-long as another of its children reaches it. Menus, notices and the like are left
-out before, but never an element that only wraps the page's content.
+side, which is the article. What lies beside the path from the body to that element is judged
+piece by piece: it joins if it is at least as dense as the least dense element on the path and holds a fair
+share of the article's density. So menus, adverts and footers go whether or not their markup names them.
+
+Tag names and class words serve as hints. Named menus, notices and comments are left out before, but never an element
+that only wraps the page's content; and an <article> is taken as a whole.
 """
 
 from __future__ import annotations
@@ -21,11 +23,16 @@ from pyspark.sql import DataFrame
 
 from tunelog.llm.support import bounded, slices, texts
 
+#: A comment, a tag with its attributes, or a declaration. None reaches over an unquoted "<", so broken markup is read once.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|title|iframe|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^<>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""",
+    r"""<!--.*?(?:-->|\Z)|<(/?)([a-z][a-z0-9:-]*+)((?:[^<>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?][^<>]*>""",
     re.IGNORECASE | re.DOTALL,
 )
+#: Elements whose content is no text of the page, each with what ends it.
+OPAQUE = {
+    tag: re.compile(rf"</{tag}\s*>|\Z", re.IGNORECASE)
+    for tag in ("script", "style", "template", "noscript", "textarea", "title", "iframe", "svg")
+}
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 WORDS = re.compile(r"[a-z]+")
 
@@ -46,6 +53,11 @@ MARKS = frozenset(
 SIBLINGS = frozenset("p li dt dd option tr td th".split())
 #: Inside an article, its own header holds the title, not the site's.
 CONTENT = frozenset({"article", "main"})
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements that are parts of a running text, never the whole of it.
+FLOW = HEADINGS | frozenset("p ul ol dl li dt dd blockquote pre table thead tbody tfoot tr td th figure figcaption address".split())
+#: What lies beside the densest element needs this share of its density sum to be a further part of the article.
+FAIR_SHARE = 0.3
 
 
 class Element:
@@ -115,18 +127,22 @@ def parse(page: str) -> Element:
             if ended == tag:
                 return
 
-    for m in MARKUP.finditer(page):
+    while m := MARKUP.search(page, at):
         if m.start() > at:
             if current.tag == "head" and not page[at : m.start()].isspace():
                 close("head")
             current.children.append(page[at : m.start()])
         at = m.end()
-        if not m[3]:
+        if not m[2]:
+            continue
+        tag = m[2].lower()
+        if tag in OPAQUE:
+            if not m[1]:
+                at = OPAQUE[tag].search(page, at).end()
             continue
-        tag = m[3].lower()
-        if open_tags.get("head") and not m[2] and tag not in HEAD:
+        if open_tags.get("head") and not m[1] and tag not in HEAD:
             close("head")
-        if m[2]:
+        if m[1]:
             if open_tags.get(tag):
                 close(tag)
         elif tag in VOID:
@@ -135,7 +151,7 @@ def parse(page: str) -> Element:
             if tag in SIBLINGS and open_tags.get(tag) and not (tag == "li" and current.tag in ("ul", "ol")):
                 close(tag)
             current = Element(tag, current, current.dropped or _boilerplate(tag, open_tags))
-            current.doubtful = not current.dropped and _marked(tag, m[4])
+            current.doubtful = not current.dropped and _marked(tag, m[3])
             current.parent.children.append(current)
             open_tags[tag] = open_tags.get(tag, 0) + 1
     rest = page[at:]
@@ -187,19 +203,67 @@ def measure(root: Element) -> list[Element]:
     return found
 
 
-def main_element(root: Element) -> Element:
-    """The element with the largest density sum, widened while a sibling is as dense as the path to it."""
+def _kids(e: Element) -> list[Element]:
+    return [c for c in e.children if isinstance(c, Element) and not c.dropped]
+
+
+def _mostly_links(e: Element) -> bool:
+    return 2 * e.link_chars > e.chars
+
+
+def densest(root: Element) -> Element:
+    """The element with the largest density sum, the outermost of equal ones; a part of a text gives way to the whole."""
     found = measure(root)
-    best = max(found, key=lambda e: e.sum)  # the outermost of equal ones
+    best = max(found, key=lambda e: e.sum * (4 if e.tag in CONTENT else 1))
+    while best.parent is not None and (best.tag in FLOW or best.tag in INLINE):
+        best = best.parent
+    while True:
+        # The blocks of a short article add up to less than all that surrounds it: go down while one block outweighs the running text.
+        blocks = [k for k in _kids(best) if k.tag not in FLOW and k.tag not in INLINE and not _mostly_links(k)]
+        text = best.own + sum(k.density for k in _kids(best) if (k.tag in FLOW or k.tag in INLINE) and not _mostly_links(k))
+        largest = max(blocks, key=lambda k: k.sum, default=None)
+        if best.parent is not None or largest is None or largest.sum <= text:
+            break
+        best = largest
+    article = best
+    while article is not None and article.tag != "article":
+        article = article.parent
+    return article or best
+
+
+def select(root: Element) -> None:
+    """Drop all that is not the article: what lies beside the path to the densest element and does not join it."""
+    best = densest(root)
     path = [best]
     while path[-1].parent is not None:
         path.append(path[-1].parent)
     threshold = min(e.density for e in path)
+    for e in elements(best)[1:]:
+        e.dropped = e.chars > 0 and e.tag not in FLOW and e.tag not in INLINE and _mostly_links(e)  # menus within
+
+    def joins(density: float, total: float) -> bool:
+        return density >= threshold and total >= FAIR_SHARE * best.sum
+
+    if best is root:
+        for k in _kids(root):
+            k.dropped = _mostly_links(k) if k.tag in FLOW else k.tag not in INLINE and not joins(k.density, k.sum)
+        return
     for inner, outer in zip(path, path[1:]):
-        siblings = [c for c in outer.children if isinstance(c, Element) and not c.dropped and c is not inner]
-        if outer.own or any(s.chars and s.density >= threshold for s in siblings):
-            best = outer
-    return best
+        if best.tag == "article" and outer.tag != "article":
+            joined = set()
+        else:
+            joined = {c for c in _kids(outer) if not _mostly_links(c) and joins(c.density, c.sum)}
+            # A title, and what stands between it and the text, such as the author's name.
+            before = [c for c in outer.children[: outer.children.index(inner)] if isinstance(c, Element) and not c.dropped]
+            lead = []
+            while before and before[-1].tag in FLOW and not _mostly_links(before[-1]):
+                lead.append(before.pop())
+                if lead[-1].tag in HEADINGS:
+                    joined.update(lead)
+        outer.children = [
+            c if c is inner or c in joined or (isinstance(c, str) and best.tag != "article" and joins(len(c.strip()), len(c.strip()))) else " "
+            for c in outer.children
+        ]
 
 
 def text_of(element: Element) -> str:
@@ -217,7 +281,9 @@ def text_of(element: Element) -> str:
 
 def main_text(page: str) -> str:
     """The article of a page, empty if it has no text."""
-    return text_of(main_element(parse(page)))
+    root = parse(page)
+    select(root)
+    return text_of(root)
 
 
 def extract_pages(pages: DataFrame, keep: tuple[str, ...] = ("page_id", "url"), html_col: str = "html") -> DataFrame:
