@@ -32,7 +32,6 @@ TRAINING_ROWS = 20_000
 ROUNDS = 2
 LETTERS = re.compile(r"[^\W\d_]+")
 START = "▁"  # marks the start of a word in the vocabulary
-LONGEST_PIECE = 12
 LONGEST_WORD = 24
 REMEMBERED = 150_000
 PORTION = 1 << 20  # characters whose words are held at a time
@@ -45,7 +44,7 @@ def read_pieces(model: bytes) -> list[str]:
     vocabulary = sentencepiece.SentencePieceProcessor(model_proto=model)
     pieces = [vocabulary.id_to_piece(i) for i in range(vocabulary.get_piece_size()) if not vocabulary.is_control(i)]
     fit = re.compile(rf"{START}?[^\W\d_]*")
-    return [p for p in pieces if p and len(p) <= LONGEST_PIECE and p == p.lower() and fit.fullmatch(p)]
+    return [p for p in pieces if p and p == p.lower() and fit.fullmatch(p)]
 
 
 def words_of(text: str) -> list[str]:
@@ -86,6 +85,7 @@ class Pieces:
 
     def __init__(self, pieces: list[str]):
         self.letter, self.none = len(pieces), len(pieces) + 1
+        self.longest = max(map(len, pieces), default=1)
         hashes = np.array([reduce(lambda h, c: (h * HASH_FACTOR + ord(c)) % (1 << 64), piece, 0) for piece in pieces], np.uint64)
         self.places = np.argsort(hashes)
         self.hashes = hashes[self.places]
@@ -106,12 +106,12 @@ class Pieces:
                 parts.append(part)
         for length, (indices, parts) in by_length.items():
             # In order of their end, so that all ways to a start are known before it is used.
-            spans = [(s, e) for e in range(1, length + 1) for s in range(max(0, e - LONGEST_PIECE), e)]
+            spans = [(s, e) for e in range(1, length + 1) for s in range(max(0, e - self.longest), e)]
             column = {span: i for i, span in enumerate(spans)}
             letters = np.array(parts, f"U{length}").view(np.uint32).reshape(-1, length).astype(np.uint64)
             found = np.empty((len(parts), len(spans)), np.int32)
             hashes = np.zeros_like(letters)
-            for size in range(1, min(length, LONGEST_PIECE) + 1):
+            for size in range(1, min(length, self.longest) + 1):
                 hashes = hashes[:, : length - size + 1] * np.uint64(HASH_FACTOR) + letters[:, size - 1 :]
                 columns = [column[s, s + size] for s in range(length - size + 1)]
                 found[:, columns] = self.find(hashes, self.letter if size == 1 else self.none)

@@ -1,7 +1,7 @@
 """Shards of near-equal size from fixed virtual slots.
 
-Every record hashes into one of a few thousand slots, and that never changes;
-only an id that very many rows repeat is spread over the slots.
+Every record hashes into one of a few thousand slots by its id, text and copy number,
+and that never changes. Equal rows differ by their copy number alone, so they spread over the slots.
 Only the small map from slots to shards is edited: a new map deals the slots
 out by their bytes, and a rebalance moves as few slots as it takes. Maps are
 kept as versions, so readers of an older version still find their records.
@@ -21,7 +21,7 @@ from tunelog import session
 
 SLOTS = 8192
 OVERHEAD_BYTES = 8
-TOGETHER = 100  # rows of one id that always share a slot
+COPY_BLOCK = 1 << 16  # copies of a row that are numbered together
 
 
 @dataclass(frozen=True)
@@ -43,7 +43,8 @@ class SlotMap:
     def load(cls, spark: SparkSession, path: str, version: int | None = None) -> "SlotMap":
         """The given version of the map table at ``path``, the newest by default."""
         if version is None:
-            version = max(int(name.partition("=")[2]) for name in session.list_dirs(spark, path))
+            written = [n for n in session.list_dirs(spark, path) if session.exists(spark, f"{path}/{n}/_SUCCESS")]
+            version = max(int(name.partition("=")[2]) for name in written)
         rows = spark.read.parquet(f"{path}/version={version}").orderBy("virtual_slot").collect()
         return cls(version, rows[0]["shards"], tuple(r["shard"] for r in rows))
 
@@ -96,36 +97,21 @@ def rebalance(current: SlotMap, sizes: list[int], shards: int, tolerance: float
 
 
 def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", slots: int = SLOTS) -> DataFrame:
-    """One narrow row per record: id, stored size, checksum of the text, virtual slot, its hash and a row number.
+    """One narrow row per record: id, stored size, checksum of the text and virtual slot.
 
-    A NULL text counts as empty. Records without an id are spread by their text.
+    A NULL text counts as empty. Equal rows are counted first and then numbered, so each has a slot of its own
+    however they are spread over files.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    key = F.when(F.col(id_col).isNull(), F.xxhash64(text)).otherwise(F.xxhash64(F.col(id_col)))
-    return docs.select(
-        F.col(id_col),
-        (F.octet_length(text) + F.lit(OVERHEAD_BYTES)).cast("long").alias("size"),
-        F.crc32(text.cast("binary")).alias("text_crc32"),
-        F.pmod(key, F.lit(slots)).cast("int").alias("virtual_slot"),
-        key.alias("key"),
-        F.monotonically_increasing_id().alias("row"),
-    )
-
-
-def spread_repeated(rows: DataFrame, slots: int) -> DataFrame:
-    """Rows of :func:`measure`, with ids that repeat and outweigh a mean slot dealt out over all slots.
-
-    All other records keep the slot of their id. Fewer ids than slots can be that heavy, so they are broadcast.
-    """
-    total = rows.agg(F.sum("size")).first()[0] or 0
-    by_key = rows.groupBy("key").agg(F.sum("size").alias("bytes"), F.count("*").alias("n"))
-    heavy = [r["key"] for r in by_key.where((F.col("n") > TOGETHER) & (F.col("bytes") > total / slots)).collect()]
-    if not heavy:
-        return rows
-    marked = F.broadcast(rows.sparkSession.createDataFrame([(k, True) for k in heavy], "key long, heavy boolean"))
-    salted = F.pmod(F.xxhash64("key", "text_crc32", "row"), F.lit(slots)).cast("int")
-    slot = F.when(F.col("heavy"), salted).otherwise(F.col("virtual_slot"))
-    return rows.join(marked, "key", "left").withColumn("virtual_slot", slot).drop("heavy")
+    size = (F.octet_length(text) + F.lit(OVERHEAD_BYTES)).cast("long")
+    narrow = docs.select(F.col(id_col), size.alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
+    counted = narrow.groupBy(id_col, "size", "text_crc32").agg(F.count("*").alias("copies"))
+    # In two steps, so that no array grows with the number of copies.
+    blocks = counted.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1, F.lit(COPY_BLOCK).cast("long"))).alias("first"))
+    last = F.least(F.col("first") + COPY_BLOCK, F.col("copies")) - 1
+    numbered = blocks.select(id_col, "size", "text_crc32", F.explode(F.sequence("first", last)).alias("copy"))
+    slot = F.pmod(F.xxhash64(id_col, "text_crc32", "copy"), F.lit(slots)).cast("int")
+    return numbered.select(id_col, "size", "text_crc32", slot.alias("virtual_slot"))
 
 
 def assign_shards(
@@ -141,12 +127,11 @@ def assign_shards(
     Returns ``id_col``, size, text_crc32, shard, slot (the place in the shard,
     gapless from 0) and virtual_slot. With ``map_path`` the newest map there is
     rebalanced and the outcome saved as its next version; otherwise a new map is
-    saved under the shared folder. An empty table gives no rows. Rows that repeat an
-    id share a virtual slot, unless they would outweigh a mean one. Only per-slot sums reach
+    saved under the shared folder. An empty table gives no rows. Only per-slot sums reach
     the driver; rows are ordered within a slot, never within a whole shard.
     """
     spark = docs.sparkSession
-    rows = spread_repeated(session.materialise(measure(docs, id_col, text_col, slots), "shard-sizes"), slots)
+    rows = session.materialise(measure(docs, id_col, text_col, slots), "shard-sizes")
     sizes, counts = [0] * slots, [0] * slots
     for r in rows.groupBy("virtual_slot").agg(F.sum("size").alias("bytes"), F.count("*").alias("n")).collect():
         sizes[r["virtual_slot"]], counts[r["virtual_slot"]] = r["bytes"], r["n"]
