@@ -13,10 +13,9 @@ from tunelog.plans import audience
 DEFAULT_ARTIST = "Glass Collective"
 
 
-def answer_all(t: ListeningTables, artist: str = DEFAULT_ARTIST, gender_artist: str = "Glass Collective",
-               country: str = "Spain", country_artist: str = "Winter Horses") -> DataFrame:
-    """(question, answer) rows; each answer row of each question rendered as JSON."""
-    answers = {
+def answers(t: ListeningTables, artist: str, gender_artist: str, country: str, country_artist: str) -> dict[str, DataFrame]:
+    """The answer to each question, by its name: one number, or rows of an item and its number."""
+    return {
         "artist_listeners": audience.artist_listeners(t, artist),
         "artist_listeners_by_gender": audience.artist_listeners_by_gender(t, gender_artist, "f"),
         "country_or_artist_users": audience.country_or_artist_users(t, country, country_artist),
@@ -27,8 +26,34 @@ def answer_all(t: ListeningTables, artist: str = DEFAULT_ARTIST, gender_artist:
         "older_user_shares": audience.older_user_shares(t),
         "older_users_total_share": audience.older_users_total_share(t),
     }
+
+
+def answer_all(t: ListeningTables, artist: str = DEFAULT_ARTIST, gender_artist: str = "Glass Collective",
+               country: str = "Spain", country_artist: str = "Winter Horses") -> DataFrame:
+    """(question, answer) rows; each answer row of each question rendered as JSON."""
     parts = [
         df.select(F.lit(name).alias("question"), F.to_json(F.struct(*df.columns)).alias("answer"))
-        for name, df in answers.items()
+        for name, df in answers(t, artist, gender_artist, country, country_artist).items()
     ]
     return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+def compare_answers(before: ListeningTables, after: ListeningTables, artist: str, country: str = "Spain") -> DataFrame:
+    """(question, item, before, after): every answer over two versions of the tables, side by side.
+
+    ``item`` is the user id, country or title that a number belongs to, as text; NULL for single numbers. A side that
+    lacks the item has NULL. Countries may have two rows labelled UNKNOWN; they are added up.
+    """
+    sides = []
+    for side, tables in (("before", before), ("after", after)):
+        for name, df in answers(tables, artist, artist, country, artist).items():
+            *item, number = df.columns
+            sides.append(
+                df.select(
+                    F.lit(name).alias("question"),
+                    (F.col(item[0]) if item else F.lit(None)).cast("string").alias("item"),
+                    *[(F.col(number) if s == side else F.lit(None)).cast("double").alias(s) for s in ("before", "after")],
+                )
+            )
+    rows = reduce(lambda a, b: a.unionByName(b), sides)
+    return rows.groupBy("question", "item").agg(F.sum("before").alias("before"), F.sum("after").alias("after"))

@@ -21,7 +21,7 @@ from tunelog.operators import approx, erasure, feed, integrity
 from tunelog.operators import profiles as profiles_ops
 from tunelog.plans import audience, audience_script, log_quality, refresh, repair, reports, taste, warehouse
 from tunelog.session import fresh_dir, materialise, shared_dir
-from tunelog.sources.catalog import ensure_database, publish, replace_table
+from tunelog.sources import catalog
 from tunelog.sources.tables import read_table
 from tunelog.streaming.merge import merge_feed_batch, new_plays, publish_base
 from tunelog.streaming.store import FeedStore
@@ -261,18 +261,18 @@ def append_feed_batch(spark: SparkSession, base_dir: str, store_root: str | None
 
 # --- profile versions ----------------------------------------------------------------
 
-def upsert_profile_changes(spark: SparkSession, base_dir: str, target: str | None = None,
-                           database: str = DATABASE) -> DataFrame:
-    """Merge profile changes into users, write the result at ``target`` and replace the published users with it."""
+def _database_folder(spark: SparkSession) -> str:
+    """Where a database is created if there is none yet."""
+    return f"{fresh_dir(spark, 'published')}/db"
+
+
+def upsert_profile_changes(spark: SparkSession, base_dir: str, database: str = DATABASE) -> DataFrame:
+    """Merge profile changes into users and replace the published users with the result."""
     merged = profiles_ops.merge_profile_changes(
         read_table(spark, base_dir, "profiles"), read_table(spark, base_dir, "profile_changes")
     )
-    path = target or fresh_dir(spark, "users")
-    merged.write.mode("errorifexists").parquet(path)
-    written = spark.read.parquet(path)
-    ensure_database(spark, database, f"{fresh_dir(spark, 'published')}/db")
-    replace_table(written, database, "users")
-    return written
+    catalog.publish(spark, {"users": merged}, database, _database_folder(spark))
+    return spark.table(f"`{database}`.users")
 
 
 def profile_history(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -284,13 +284,12 @@ def profile_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- erasures ------------------------------------------------------------------------
 
-def apply_erasures(spark: SparkSession, base_dir: str, target: str | None = None,
-                   database: str = DATABASE, database_location: str | None = None) -> DataFrame:
+def apply_erasures(spark: SparkSession, base_dir: str, database: str = DATABASE, database_location: str | None = None) -> DataFrame:
     """Apply every deletion request, replace the published tables with the reduced ones, report the counts."""
     before = tables_from_dir(spark, base_dir, materialise=True)
     after = erasure.apply_erasures(before, read_table(spark, base_dir, "erasures"))
-    written = publish(spark, after, target or fresh_dir(spark, "erased"), database, database_location)
-    return erasure.erasure_summary(before, written)
+    version = catalog.publish(spark, after, database, database_location or _database_folder(spark))
+    return erasure.erasure_summary(before, catalog.read_tables(spark, database, version))
 
 
 def erasure_impact(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -421,5 +420,21 @@ def credit_keyless_tracks(spark: SparkSession, base_dir: str, target: str | None
 def refresh_warehouse(spark: SparkSession, base_dir: str, store_root: str | None = None, database: str = DATABASE) -> DataFrame:
     """The nightly job; pass the same ``store_root`` each night, so that lines already taken are known."""
     return refresh.refresh_warehouse(
-        spark, base_dir, store_root or fresh_dir(spark, "feed-store"), fresh_dir(spark, "refreshed"), database
+        spark, base_dir, store_root or fresh_dir(spark, "feed-store"), database, _database_folder(spark)
+    )
+
+
+def restore_previous_version(spark: SparkSession, base_dir: str, store_root: str | None = None, database: str | None = None) -> DataFrame:
+    """Publish the tables without and with the deliveries, and go back to those without; by default in a new database."""
+    return refresh.restore_previous_version(
+        spark, base_dir, store_root or fresh_dir(spark, "feed-store"), database or f"{DATABASE}_{uuid.uuid4().hex[:8]}", _database_folder(spark)
+    )
+
+
+def compare_answers_after_refresh(
+    spark: SparkSession, base_dir: str, store_root: str | None = None, database: str = DATABASE
+) -> DataFrame:
+    """The nine audience questions asked of the published tables, before and after the nightly job."""
+    return refresh.compare_answers_after_refresh(
+        spark, base_dir, store_root or fresh_dir(spark, "feed-store"), database, _database_folder(spark)
     )

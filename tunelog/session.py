@@ -43,6 +43,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def write_once(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file; readers see it whole or not at all. Fails if the file exists."""
+    fs, target = _fs(spark, path)
+    _, draft = _fs(spark, f"{path.rpartition('/')[0]}/_{uuid.uuid4().hex}")  # Spark skips names that begin so
+    out = fs.create(draft, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+    if fs.exists(target) or not fs.rename(draft, target):
+        fs.delete(draft, False)
+        raise FileExistsError(path)
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
     fs, p = _fs(spark, path)
