@@ -370,6 +370,17 @@ def publish_to_jdbc(spark: SparkSession, base_dir: str, url: str | None = None,
     return warehouse.publish_to_jdbc(spark, _stored_tables(spark, base_dir), target, properties)
 
 
+def sync_database_changes(spark: SparkSession, base_dir: str, store_root: str | None = None, database: str = DATABASE,
+                          url: str | None = None, properties: dict[str, str] | None = None) -> DataFrame:
+    """Send what the nightly job changes to a relational database; without ``url``, to an in-process one loaded first."""
+    if url is None:
+        url = f"jdbc:derby:memory:tunelog_{uuid.uuid4().hex[:8]};create=true"
+        publish_to_jdbc(spark, base_dir, url, properties)
+    return refresh.sync_database_changes(
+        spark, base_dir, store_root or fresh_dir(spark, "feed-store"), database, _database_folder(spark), url, properties
+    )
+
+
 def answer_audience_questions(spark: SparkSession, base_dir: str) -> DataFrame:
     """All nine audience questions, one row per answer row: (question, answer as JSON)."""
     return audience_script.answer_all(_stored_tables(spark, base_dir))
