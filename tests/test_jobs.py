@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.tiny import tiny_raw
 from tunelog import queries
-from tunelog.model import normalise, tables_from_dir
+from tunelog.model import RawInputs, normalise, tables_from_dir
 from tunelog.plans import warehouse
 from tunelog.schemas import PLAYS, TABLE_ORDER
 from tunelog.session import fresh_dir
@@ -74,8 +74,21 @@ def test_warehouse_refuses_with_violations(spark, sf0001):
     with pytest.raises(warehouse.IntegrityError):
         warehouse.build_warehouse(spark, sf0001, f"{work}/staged", "wh_dirty", f"{work}/report", database_location=f"{work}/db")
     assert "wh_dirty" not in [d.name for d in spark.catalog.listDatabases()]
-    report = spark.read.parquet(f"{work}/report")
-    assert report.count() == 20
+    report = {(r.table_name, r.check): r.violations for r in spark.read.parquet(f"{work}/report").collect()}
+    # The listings of violating rows, counted in plain Python.
+    want = Counter()
+    for r in queries.duplicate_keys(spark, sf0001).collect():
+        want[r.table_name, "duplicate_key"] += r.copies
+    for r in queries.null_keys(spark, sf0001).collect():
+        want[r.table_name, "null_key"] += r.null_rows
+    want.update((t, "too_long") for t, _ in {(r.table_name, r.row_id) for r in queries.overlong_values(spark, sf0001).collect()})
+    known = normalise(RawInputs.from_dir(spark, sf0001))
+    users, tracks, artists = ({r[0] for r in df.select(c).collect()} | {None} for df, c in ((known.users, "user_id"), (known.tracks, "track_id"), (known.artists, "artist_id")))
+    want["plays", "orphan"] = sum(r.user_id not in users or r.track_id not in tracks for r in known.plays.collect())
+    want["tracks", "orphan"] = sum(r.artist_id not in artists for r in known.tracks.collect())
+    want["users", "malformed"] = queries.malformed_profiles(spark, sf0001).count()
+    want["plays", "malformed"] = queries.unparseable_play_times(spark, sf0001).count()
+    assert len(report) == 20 and {k: v for k, v in report.items() if v} == {k: v for k, v in want.items() if v}
 
 
 def test_jdbc_round_trip(spark):

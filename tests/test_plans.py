@@ -46,3 +46,14 @@ def test_first_lines_are_found_without_sorting(spark, sf0001, name):
 
 def test_plays_need_no_artist(spark, sf0001):
     assert "artist_key" not in plan(queries.clean_plays(spark, sf0001))
+
+
+def test_a_limit_reaches_the_scan(spark, sf0001):
+    # Lines behind the chunk where the limit falls are not read.
+    text = plan(queries.capped_plays(spark, sf0001, limit=100))
+    assert "LessThan(seq,4096)" in text
+
+
+@pytest.mark.parametrize("name", ["duplicate_keys", "null_keys", "overlong_values"])
+def test_integrity_checks_read_tables_built_once(spark, sf0001, name):
+    assert "Window" not in plan(getattr(queries, name)(spark, sf0001))

@@ -22,6 +22,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from tunelog import session
@@ -81,7 +82,16 @@ def kept_lines(scrobbles: DataFrame) -> DataFrame:
 
 
 def capped(kept: DataFrame, limit: int, width: int = DEFAULT_WIDTH) -> DataFrame:
-    """The first ``limit`` kept lines in ``seq`` order, with their 1-based rank as ``play_id``."""
+    """The first ``limit`` kept lines in ``seq`` order, with their 1-based rank as ``play_id``.
+
+    Lines are counted per chunk of ``seq`` first. Only those up to the chunk where the limit falls are then read and numbered.
+    """
+    chunk = F.floor(F.col("seq") / F.lit(width)).cast("long").alias("chunk")
+    sizes = kept.groupBy(chunk).agg(F.count(F.lit(1)).alias("n"))
+    reached = sizes.select("chunk", F.sum("n").over(W.orderBy("chunk")).alias("total")).where(F.col("total") >= limit)
+    last = reached.agg(F.min("chunk")).first()[0]
+    if last is not None:
+        kept = kept.where(F.col("seq") < F.lit((last + 1) * width))
     return number_rows(kept, "seq", "play_id", width).where(F.col("play_id") <= F.lit(limit))
 
 

@@ -115,12 +115,13 @@ def violation_report(t: ListeningTables, malformed_users: DataFrame, malformed_p
         refs = [(c, p, pc) for ch, c, p, pc in FOREIGN_KEYS if ch == name]
         if refs:
             dangling = F.lit(False)
-            joined = df
+            # Counted per combination of references first, so that few rows are joined.
+            joined = df.groupBy(*[c for c, _, _ in refs]).agg(F.count(F.lit(1)).alias("__n"))
             for i, (c, parent, pcol) in enumerate(refs):
                 ids = tables[parent].select(F.col(pcol).alias(f"__p{i}")).where(F.col(f"__p{i}").isNotNull()).distinct()
                 joined = joined.join(ids, joined[c] == ids[f"__p{i}"], "left")
                 dangling = dangling | (F.col(c).isNotNull() & F.col(f"__p{i}").isNull())
-            orphan = joined.agg(F.count(F.when(dangling, 1)).cast("long").alias("violations"))
+            orphan = joined.agg(F.coalesce(F.sum(F.when(dangling, F.col("__n"))), F.lit(0)).cast("long").alias("violations"))
         else:
             orphan = df.sparkSession.range(1).select(F.lit(0).cast("long").alias("violations"))
         counts.append(orphan.select(F.lit(name).alias("table_name"), F.lit("orphan").alias("check"), "violations"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelog import session
-from tunelog.functions import fold_name
+from tunelog.functions import blank_to_null, fold_name, is_missing, log_user_id, parse_play_time
 from tunelog.model import ListeningTables
 from tunelog.operators.ordered import DEFAULT_WIDTH, number_rows
 
@@ -69,3 +69,63 @@ def credit_keyless_tracks(t: ListeningTables, kept: DataFrame) -> CreditedTracks
         "track_id", "track_key", "track_name", F.coalesce("credited_id", "artist_id").alias("artist_id")
     )
     return CreditedTracks(credits, artists, tracks)
+
+
+@dataclass(frozen=True)
+class RecoveredPlays:
+    """``recovered`` has a row per line won back; the tables include them. ``lost`` lines have no artist or no title."""
+
+    recovered: DataFrame
+    tables: ListeningTables
+    lost: int
+
+
+def recover_keyless_plays(t: ListeningTables, scrobbles: DataFrame, width: int = DEFAULT_WIDTH) -> RecoveredPlays:
+    """Win back the log lines without a track key, which the cleaning drops, by their artist and title.
+
+    A line gets the track whose first kept line has the same names (up to case and accents), the smallest id of several.
+    Lines that match none share a new track per pair of names, numbered on by first line; its artist is the first with that name,
+    or a new one. Existing rows keep their ids and values. Play ids go on in log order.
+    """
+    names = [fold_name(blank_to_null(c)).alias(f"{c}_key") for c in ("artist_name", "track_name")]
+    pair = ["artist_name_key", "track_name_key"]
+    kept = scrobbles.where(~is_missing("track_key"))
+    first = kept.groupBy("track_key").agg(F.min("seq").alias("seq"))
+    known = (
+        kept.join(first, ["track_key", "seq"], "left_semi").select("track_key", *names)
+        .join(t.tracks.select("track_key", "track_id"), "track_key")
+        .groupBy(*pair).agg(F.min("track_id").alias("known_id"))
+    )
+    keyless = scrobbles.where(is_missing("track_key"))
+    nameless = is_missing("artist_name") | is_missing("track_name")
+    lines = keyless.where(~nameless).select("seq", "user_key", "played_text", "artist_name", "track_name", *names)
+    lines = session.materialise(lines.join(known, pair, "left"), "keyless-lines")
+
+    def following(df: DataFrame, order: str, column: str, existing: DataFrame) -> DataFrame:
+        return number_rows(df, order, column, width, start=(existing.agg(F.max(column)).first()[0] or 0) + 1)
+
+    unknown = lines.where("known_id IS NULL").groupBy(*pair).agg(F.min(F.struct("seq", "artist_name", "track_name")).alias("first"))
+    new_tracks = session.materialise(following(unknown.select(*pair, "first.*"), "seq", "track_id", t.tracks), "new-tracks")
+    owners = t.artists.groupBy(fold_name("artist_name").alias("artist_name_key")).agg(F.min("artist_id").alias("artist_id"))
+    unowned = new_tracks.join(owners, "artist_name_key", "left_anti").groupBy("artist_name_key")
+    new_artists = following(unowned.agg(F.min(F.struct("seq", "artist_name")).alias("first")).select("artist_name_key", "first.*"), "seq", "artist_id", t.artists)
+    new_artists = session.materialise(new_artists, "new-artists")
+    owners = owners.unionByName(new_artists.select("artist_name_key", "artist_id"))
+
+    placed = lines.join(new_tracks.select(*pair, F.col("track_id").alias("new_id")), pair, "left")
+    numbered = following(placed, "seq", "play_id", t.plays)
+    recovered = session.materialise(
+        numbered.select(
+            "seq", "play_id", log_user_id("user_key").alias("user_id"), F.coalesce("known_id", "new_id").alias("track_id"),
+            parse_play_time("played_text").alias("played_at"), F.col("new_id").isNotNull().alias("is_new"),
+        ),
+        "recovered",
+    )
+    no_key = F.lit(None).cast("string")
+    tables = ListeningTables(
+        t.users,
+        t.artists.unionByName(new_artists.select("artist_id", no_key.alias("artist_key"), "artist_name")),
+        t.tracks.unionByName(new_tracks.join(owners, "artist_name_key").select("track_id", no_key.alias("track_key"), "track_name", "artist_id")),
+        t.plays.unionByName(recovered.select("play_id", "user_id", "track_id", "played_at")),
+    )
+    return RecoveredPlays(recovered, tables, keyless.where(nameless).count())

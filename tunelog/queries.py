@@ -10,6 +10,7 @@ published tables instead, call the functions of :mod:`tunelog.plans` with a
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from dataclasses import replace
 
@@ -19,7 +20,7 @@ from tunelog.functions.times import utc_instant
 from tunelog.model import ListeningTables, RawInputs, kept_lines, seq_width, tables_from_dir
 from tunelog.operators import approx, erasure, feed, integrity
 from tunelog.operators import profiles as profiles_ops
-from tunelog.plans import audience, audience_script, log_quality, refresh, repair, reports, taste, warehouse
+from tunelog.plans import audience, audience_script, log_quality, privacy, refresh, repair, reports, returning, taste, warehouse
 from tunelog.session import fresh_dir, materialise, shared_dir
 from tunelog.sources import catalog
 from tunelog.sources.tables import read_table
@@ -299,11 +300,11 @@ def erasure_impact(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- integrity -----------------------------------------------------------------------
 
 def duplicate_keys(spark: SparkSession, base_dir: str) -> DataFrame:
-    return integrity.duplicate_keys(tables_from_dir(spark, base_dir))
+    return integrity.duplicate_keys(_stored_tables(spark, base_dir))
 
 
 def null_keys(spark: SparkSession, base_dir: str) -> DataFrame:
-    return integrity.null_keys(tables_from_dir(spark, base_dir))
+    return integrity.null_keys(_stored_tables(spark, base_dir))
 
 
 def orphan_references(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -311,7 +312,7 @@ def orphan_references(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def overlong_values(spark: SparkSession, base_dir: str) -> DataFrame:
-    return integrity.overlong_values(tables_from_dir(spark, base_dir))
+    return integrity.overlong_values(_stored_tables(spark, base_dir))
 
 
 # --- approximate answers ---------------------------------------------------------------
@@ -449,3 +450,31 @@ def compare_answers_after_refresh(
     return refresh.compare_answers_after_refresh(
         spark, base_dir, store_root or fresh_dir(spark, "feed-store"), database, _database_folder(spark)
     )
+
+
+def recover_keyless_plays(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Win back lines without a track key; the larger tables and the number of lines still lost are written under ``target``."""
+    scrobbles = read_table(spark, base_dir, "scrobbles")
+    found = repair.recover_keyless_plays(tables_from_dir(spark, base_dir, materialise=True), scrobbles, seq_width(scrobbles))
+    root = target or fresh_dir(spark, "recovered")
+    for name in ("artists", "tracks", "plays"):
+        found.tables.as_dict()[name].write.mode("errorifexists").parquet(f"{root}/{name}")
+    spark.createDataFrame([(found.lost,)], "lost long").write.mode("errorifexists").parquet(f"{root}/lost_lines")
+    return found.recovered
+
+
+# --- people -------------------------------------------------------------------------------
+
+def purge_people_from_sources(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Write the source tables to a new folder without the people who asked to be deleted; returns the counts."""
+    return privacy.purge_people(spark, base_dir, target or fresh_dir(spark, "purged"))
+
+
+def anonymise_log_for_release(spark: SparkSession, base_dir: str, target: str | None = None, k: int = 5) -> DataFrame:
+    """Write users and plays for release, and return the table that links them to user ids, which stays at home."""
+    return privacy.anonymise_log(_stored_tables(spark, base_dir), target or fresh_dir(spark, "release"), k)
+
+
+def predict_returning_listeners(spark: SparkSession, base_dir: str, cutoff: dt.datetime = dt.datetime(2009, 1, 1)) -> DataFrame:
+    """Each earlier listener's chance of playing anything in the twelve months from ``cutoff`` on."""
+    return returning.returning_listeners(tables_from_dir(spark, base_dir).plays, cutoff)
