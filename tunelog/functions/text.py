@@ -4,8 +4,7 @@ Artist names, titles, countries and genders are compared after Unicode full
 case folding and canonical decomposition with the combining marks removed:
 'Beyoncé', 'BEYONCE' and 'beyonce' fold to one key, while spaces and every
 other character still count. The fold runs inside the JVM through ICU, which
-ships with Spark, so grouping on it stays in generated code paths and needs no
-Python worker.
+ships with Spark and is called by reflection, so it needs no Python worker.
 """
 
 from __future__ import annotations
