@@ -254,7 +254,7 @@ def country_at_play_time(spark: SparkSession, base_dir: str) -> DataFrame:
 def append_feed_batch(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
     """Merge the whole feed into a store holding the base tables; returns the new plays."""
     store = FeedStore(spark, store_root or fresh_dir(spark, "feed-store"))
-    if 0 not in store.committed_batches():
+    if not store.has(0):
         publish_base(store, tables_from_dir(spark, base_dir, materialise=True))
     merge_feed_batch(store, read_table(spark, base_dir, "scrobble_feed"))
     return new_plays(store)

@@ -63,6 +63,15 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the finished files in ``path`` (empty when it does not exist); drafts begin with ``_`` or a dot."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    names = (s.getPath().getName() for s in fs.listStatus(p) if s.isFile())
+    return sorted(n for n in names if n[0] not in "_.")
+
+
 def footprint(spark: SparkSession, path: str) -> tuple[int, int]:
     """(total bytes, latest modification time in ms) of a file or folder tree."""
     fs, p = _fs(spark, path)
