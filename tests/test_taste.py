@@ -32,6 +32,14 @@ def test_recommendations_on_the_tiny_log(spark):
     assert got == [(1, 1, 2), (1, 2, 5), (1, 3, 6), (3, 1, 5), (3, 2, 6), (4, 1, 3), (4, 2, 2)]
 
 
+def test_all_neighbours_count_if_asked(spark):
+    # Made-up listens: artist 1 shares two listeners with 2 and one with 3.
+    listens = spark.createDataFrame([(1, 1), (1, 2), (2, 1), (2, 2), (3, 1), (3, 3)], "user_id long, artist_id long")
+    got = {(r.artist_id, r.similar_artist_id): r.shared for r in taste.similar(listens, None, 1).collect()}
+    assert got == {(1, 2): 2, (2, 1): 2, (1, 3): 1, (3, 1): 1}
+    assert {(r.artist_id, r.similar_artist_id) for r in taste.similar(listens, 1, 1).collect()} == {(1, 2), (2, 1), (3, 1)}
+
+
 def test_recommendations_find_later_plays(spark, sf001):
     t = tables_from_dir(spark, sf001, materialise=True)
     rows = {tuple(r) for r in taste.recommend_artists(t, CUTOFF).select("user_id", "artist_id").collect()}
