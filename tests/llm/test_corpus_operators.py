@@ -174,6 +174,25 @@ def test_similar_documents_are_verified(odd):
     assert {tuple(r) for r in found.collect()} == {(1, 1, 0), (1, 2, 3)}
 
 
+@pytest.mark.parametrize(("size", "changes"), [(200, 5), (500, 12), (1000, 20)])
+def test_similar_documents_are_found(spark, size, changes):
+    # Made-up texts of random words, and the same texts with letters replaced, dropped and added.
+    draw = random.Random(size)
+    words = ["".join(draw.choices("etaoinshrdlu", k=draw.randint(2, 9))) for _ in range(2000)]
+    originals, changed = [], []
+    for i in range(150):
+        text = " ".join(draw.choices(words, k=size))[:size]
+        originals.append((i, text))
+        letters = list(text)
+        for _ in range(changes):
+            at = draw.randrange(len(letters))
+            letters[at : at + draw.randint(0, 1)] = draw.choice(["", "e", "x"])
+        changed.append((i, "".join(letters)))
+    frames = [spark.createDataFrame(rows, "doc_id long, text string") for rows in (changed, originals)]
+    found = {(r.query_id, r.doc_id) for r in edit_fingerprints.similar_documents(*frames, most=changes).collect()}
+    assert found <= {(i, i) for i in range(150)} and len(found) >= 135
+
+
 def test_lattice_sums_all_segmentations():
     lookup = language.Pieces(["▁", "▁a", "a", "b", "ab", "▁ab"])
     chance = np.array([[0.1], [0.2], [0.15], [0.25], [0.05], [0.2], [0.01], [0.0]])

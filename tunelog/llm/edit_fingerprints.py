@@ -20,7 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunelog import session
@@ -33,7 +33,7 @@ SYMBOLS = 256
 PLACES = 4
 STEPS = SAMPLES * PLACES  # of the longest walk; each of them is sampled
 STRIDE = 32  # walks' lengths are rounded up to it, so that a small edit leaves the sampled places where they are
-BAND = 4  # entries that candidates must share
+BAND = 2  # entries that candidates must share
 
 _RANDOM = np.random.default_rng(2)
 _MOVE = _RANDOM.integers(0, 2, (STEPS, SYMBOLS), np.int8)
@@ -166,29 +166,42 @@ def similar_documents(
 ) -> DataFrame:
     """Documents within ``most`` edits of a query's text: (query_id, ``id_col``, edits).
 
-    Both frames have ``id_col`` and ``text_col``. Candidates agree on a band of sampled entries;
-    their whole texts are then compared. Texts that differ in few of their passages are found
-    almost surely. Identical documents are compared once. Empty texts match nothing.
-    """
+    Both frames have ``id_col`` and ``text_col``. Candidates agree on a band of sampled entries and
+    differ in length by no more than the edits allow; their whole texts are then compared. With up to one edit in 40
+    characters, over nine in ten matches are found, and nearly all in texts of 500 characters or more; a text
+    with more edits is found less often. Equal texts are compared once. NULL and empty texts match nothing.
 
-    def banded(frame: DataFrame) -> DataFrame:
-        shown = F.explode(F.sequence(F.lit(0), F.lit(SAMPLES - BAND), F.lit(BAND)))
-        band = F.xxhash64("at", F.slice("fingerprint", F.col("at") + 1, BAND))
-        return frame.select("text", "fingerprint", shown.alias("at")).select("text", band.alias("band"))
+    Candidates travel as digests, and each band is parted by length, so a passage that many documents
+    share brings together only those of like length.
+    """
+    cell = F.floor(F.col("size") / F.lit(most + 1))  # texts that may match lie in the same cell or the next
 
     def distinct_texts(frame: DataFrame) -> DataFrame:
-        texts_only = frame.where(F.length(text_col) > 0).select(F.col(text_col).alias("text")).distinct()
-        return fingerprint_documents(texts_only.select("text", F.col("text").alias("whole")), "text", "whole")
+        whole = frame.where(F.length(text_col) > 0).select(F.sha2(text_col, 256).alias("digest"), F.col(text_col).alias("text"))
+        return whole.dropDuplicates(["digest"])
+
+    def banded(whole: DataFrame, cells: Column) -> DataFrame:
+        found = fingerprint_documents(whole.select(F.struct("digest", F.char_length("text").alias("size")).alias("key"), "text"), "key", "text")
+        at = F.explode(F.sequence(F.lit(0), F.lit(SAMPLES - BAND), F.lit(BAND))).alias("at")
+        bands = found.select("key.digest", "key.size", "fingerprint", at)
+        band = F.xxhash64("at", F.slice("fingerprint", F.col("at") + 1, BAND)).alias("band")
+        return bands.select("digest", "size", band).select("digest", "size", "band", F.explode(cells).alias("cell"))
 
     @F.pandas_udf("int")
     def edits(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series([edit_distance(x, y, most) for x, y in zip(a, b, strict=True)], dtype="Int32")
 
-    asked = banded(distinct_texts(queries)).withColumnRenamed("text", "query")
-    pairs = asked.join(banded(distinct_texts(docs)), "band").select("query", "text").distinct()
-    near = pairs.withColumn("edits", edits("query", "text")).where("edits IS NOT NULL")
-    named = queries.select(F.col(id_col).alias("query_id"), F.col(text_col).alias("query"))
-    return near.join(named, "query").join(docs.select(id_col, F.col(text_col).alias("text")), "text").select("query_id", id_col, "edits")
+    asked, known = distinct_texts(queries), distinct_texts(docs)
+    looking = banded(asked, F.array(cell - 1, cell, cell + 1)).select(F.col("digest").alias("query"), F.col("size").alias("query_size"), "band", "cell")
+    pairs = looking.join(banded(known, F.array(cell)), ["band", "cell"]).where(F.abs(F.col("size") - F.col("query_size")) <= most)
+    both = (
+        pairs.select("query", "digest").distinct()
+        .join(asked.select(F.col("digest").alias("query"), F.col("text").alias("query_text")), "query")
+        .join(known, "digest")
+    )
+    near = both.select("query", "digest", edits("query_text", "text").alias("edits")).where("edits IS NOT NULL")
+    named = queries.select(F.col(id_col).alias("query_id"), F.sha2(text_col, 256).alias("query"))
+    return near.join(named, "query").join(docs.select(id_col, F.sha2(text_col, 256).alias("digest")), "digest").select("query_id", id_col, "edits")
 
 
 COMPARED = (
