@@ -39,10 +39,19 @@ def exact(c: Column) -> Column:
     return c
 
 
+def artists_named(artists: DataFrame, name: str, compare=fold_name) -> DataFrame:
+    """Artists whose name equals ``name`` under ``compare``. If they have a stored ``name_key``, the scan looks for it."""
+    if compare is fold_name and "name_key" in artists.columns:
+        # Folded beforehand, the name is a constant, and Spark passes the comparison on to the files.
+        key = artists.sparkSession.range(1).select(fold_name(F.lit(name))).first()[0]
+        return artists.where(F.col("name_key") == F.lit(key))
+    return artists.where(compare(F.col("artist_name")) == compare(F.lit(name)))
+
+
 def tracks_of_artist_named(t: ListeningTables, artist: str, compare=fold_name) -> DataFrame:
     """(track_id) of every track whose artist's name equals ``artist`` under ``compare``
     (by default up to case and accents; pass :func:`exact` for binary comparison)."""
-    matching = t.artists.where(compare(F.col("artist_name")) == compare(F.lit(artist))).select("artist_id")
+    matching = artists_named(t.artists, artist, compare).select("artist_id")
     return t.tracks.join(matching, "artist_id", "left_semi").select("track_id")
 
 
