@@ -5,8 +5,8 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from tests.tiny import tiny_raw
-from tunelog.model import RawInputs, normalise
-from tunelog.operators.ordered import number_rows, previous_within
+from tunelog.model import RawInputs, capped, kept_lines, normalise
+from tunelog.operators.ordered import Spans, chunk_of, fitting_chunks, number_rows, previous_within
 
 
 def rows(df):
@@ -55,3 +55,39 @@ def test_tiny_independent_of_gaps(spark):
     b = normalise(tiny_raw(spark, seq_step=1000, partitions=3), width=1500)
     assert rows(a.tracks) == rows(b.tracks)
     assert rows(a.plays.drop("played_at")) == rows(b.plays.drop("played_at"))
+
+
+def scattered(spark):
+    """Made-up order values: a crowded stretch, values a million apart, and one far beyond."""
+    crowded = spark.range(0, 30_000).select((F.col("id") - 500).alias("seq"))
+    apart = spark.range(1, 60_001).select((F.col("id") * 1_000_000).alias("seq"))
+    return crowded.union(apart).union(spark.range(1).select(F.lit(1 << 60).alias("seq"))).repartition(5)
+
+
+def test_scattered_values_make_even_chunks(spark):
+    df = scattered(spark)
+    spans = fitting_chunks(df, "seq")
+    assert isinstance(spans, Spans)
+    chunks = df.groupBy(chunk_of(F.col("seq"), spans).alias("chunk")).agg(F.count("*").alias("n"), F.min("seq"), F.max("seq"))
+    found = sorted(tuple(r) for r in chunks.collect())
+    assert 10 <= len(found) <= 300 and max(n for _, n, _, _ in found) <= 10_000
+    assert all(before[3] < after[2] for before, after in zip(found, found[1:], strict=False))
+    got = number_rows(df, "seq", "n", spans).orderBy("seq").collect()
+    assert [r.n for r in got] == list(range(1, 90_002))
+
+
+def test_close_values_need_only_a_width(spark):
+    assert isinstance(fitting_chunks(spark.range(100_000), "id"), int)
+    assert isinstance(fitting_chunks(spark.range(0), "id"), int)
+
+
+def test_tables_with_scattered_seq(spark, sf0001):
+    raw = RawInputs.from_dir(spark, sf0001)
+    apart = RawInputs(raw.scrobbles.withColumn("seq", F.col("seq") * F.col("seq") * 1000), raw.profiles)
+    spans = fitting_chunks(apart.scrobbles, "seq")
+    assert isinstance(spans, Spans)
+    a, b = normalise(raw), normalise(apart)
+    for name in ["artists", "tracks", "plays"]:
+        assert rows(a.as_dict()[name]) == rows(b.as_dict()[name])
+    first = capped(kept_lines(apart.scrobbles), 100, spans)
+    assert sorted(r.play_id for r in first.select("play_id").collect()) == list(range(1, 101))

@@ -51,7 +51,9 @@ def test_plays_need_no_artist(spark, sf0001):
 def test_a_limit_reaches_the_scan(spark, sf0001):
     # Lines behind the chunk where the limit falls are not read.
     text = plan(queries.capped_plays(spark, sf0001, limit=100))
-    assert "LessThan(seq,4096)" in text
+    lines = spark.read.parquet(f"{sf0001}/scrobbles.parquet").where("track_key <> '' AND seq < 4096")
+    last = lines.agg({"seq": "max"}).first()[0]
+    assert f"LessThanOrEqual(seq,{last})" in text
 
 
 @pytest.mark.parametrize("name", ["duplicate_keys", "null_keys", "overlong_values"])

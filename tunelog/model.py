@@ -35,7 +35,7 @@ from tunelog.functions import (
     parse_signup_date,
     profile_user_id,
 )
-from tunelog.operators.ordered import DEFAULT_WIDTH, chunk_width, number_rows
+from tunelog.operators.ordered import DEFAULT_WIDTH, Spans, chunk_of, fitting_chunks, number_rows
 from tunelog.sources.tables import read_table
 
 
@@ -81,17 +81,16 @@ def kept_lines(scrobbles: DataFrame) -> DataFrame:
     )
 
 
-def capped(kept: DataFrame, limit: int, width: int = DEFAULT_WIDTH) -> DataFrame:
+def capped(kept: DataFrame, limit: int, width: int | Spans = DEFAULT_WIDTH) -> DataFrame:
     """The first ``limit`` kept lines in ``seq`` order, with their 1-based rank as ``play_id``.
 
     Lines are counted per chunk of ``seq`` first. Only those up to the chunk where the limit falls are then read and numbered.
     """
-    chunk = F.floor(F.col("seq") / F.lit(width)).cast("long").alias("chunk")
-    sizes = kept.groupBy(chunk).agg(F.count(F.lit(1)).alias("n"))
-    reached = sizes.select("chunk", F.sum("n").over(W.orderBy("chunk")).alias("total")).where(F.col("total") >= limit)
-    last = reached.agg(F.min("chunk")).first()[0]
+    sizes = kept.groupBy(chunk_of(F.col("seq"), width).alias("chunk")).agg(F.count(F.lit(1)).alias("n"), F.max("seq").alias("last"))
+    reached = sizes.select("last", F.sum("n").over(W.orderBy("chunk")).alias("total")).where(F.col("total") >= limit)
+    last = reached.agg(F.min("last")).first()[0]
     if last is not None:
-        kept = kept.where(F.col("seq") < F.lit((last + 1) * width))
+        kept = kept.where(F.col("seq") <= F.lit(last))
     return number_rows(kept, "seq", "play_id", width).where(F.col("play_id") <= F.lit(limit))
 
 
@@ -100,13 +99,13 @@ def _first_lines(kept: DataFrame, key: str) -> DataFrame:
     return kept.groupBy(key).agg(F.min("seq").alias("first_seq"))
 
 
-def build_artists(kept: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
+def build_artists(kept: DataFrame, width: int | Spans = DEFAULT_WIDTH) -> DataFrame:
     numbered = number_rows(_first_lines(kept, "artist_key"), "first_seq", "artist_id", width)
     names = kept.select("seq", "artist_name")
     return numbered.join(names, F.col("first_seq") == F.col("seq")).select("artist_id", "artist_key", "artist_name")
 
 
-def build_track_ids(kept: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
+def build_track_ids(kept: DataFrame, width: int | Spans = DEFAULT_WIDTH) -> DataFrame:
     """(track_key, track_id, first_seq): all that plays need to know of a track."""
     return number_rows(_first_lines(kept, "track_key"), "first_seq", "track_id", width)
 
@@ -122,7 +121,7 @@ def build_tracks(kept: DataFrame, track_ids: DataFrame, artists: DataFrame) -> D
 
 
 def build_plays(
-    kept: DataFrame, track_ids: DataFrame, width: int = DEFAULT_WIDTH, numbered: DataFrame | None = None
+    kept: DataFrame, track_ids: DataFrame, width: int | Spans = DEFAULT_WIDTH, numbered: DataFrame | None = None
 ) -> DataFrame:
     lines = numbered if numbered is not None else number_rows(kept, "seq", "play_id", width)
     t = track_ids.select(F.col("track_key").alias("t_key"), "track_id")
@@ -151,20 +150,8 @@ def build_users(profiles: DataFrame) -> DataFrame:
     return profiles.select(*user_columns())
 
 
-def seq_width(scrobbles: DataFrame) -> int:
-    """Chunk width for ordered numbering, sized from the number of log lines.
-
-    On a Parquet scan the row count comes from file footers, so sizing costs
-    no pass over the data. ``seq`` is unique, so a chunk never holds more
-    rows than its width whatever the gaps; gaps only leave some chunks
-    sparse, and only non-empty chunks reach the chunk summary.
-    """
-    rows = scrobbles.count()
-    return chunk_width(rows, scrobbles.sparkSession.sparkContext.defaultParallelism)
-
-
 def normalise(
-    raw: RawInputs, limit: int | None = None, width: int | None = None, materialise: bool = False
+    raw: RawInputs, limit: int | None = None, width: int | Spans | None = None, materialise: bool = False
 ) -> ListeningTables:
     """Build the four tables. With ``limit``, only the first ``limit`` kept lines count.
 
@@ -173,7 +160,7 @@ def normalise(
     they are built, so writing the four tables scans and numbers the raw log
     once and survives lost executors without recomputing from the raw files.
     """
-    w = width or seq_width(raw.scrobbles)
+    w = width or fitting_chunks(raw.scrobbles, "seq")
     kept = kept_lines(raw.scrobbles)
     numbered = None
     if limit is not None:

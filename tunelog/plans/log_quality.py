@@ -21,7 +21,7 @@ from tunelog.functions import (
     profile_user_id,
     signup_date_unreadable,
 )
-from tunelog.operators.ordered import DEFAULT_WIDTH, previous_within
+from tunelog.operators.ordered import DEFAULT_WIDTH, Spans, previous_within
 from tunelog.schemas import RAW_LOG_FIELDS
 
 
@@ -42,7 +42,7 @@ def log_line_summary(scrobbles: DataFrame) -> DataFrame:
     )
 
 
-def repeated_scrobbles(scrobbles: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
+def repeated_scrobbles(scrobbles: DataFrame, width: int | Spans = DEFAULT_WIDTH) -> DataFrame:
     """Lines whose six fields equal those of the line just before them in ``seq`` order."""
     lines = scrobbles.select("seq", *RAW_LOG_FIELDS)
     with_prev = previous_within(lines, [], "seq", RAW_LOG_FIELDS, prefix="previous_", width=width)
@@ -53,7 +53,7 @@ def repeated_scrobbles(scrobbles: DataFrame, width: int = DEFAULT_WIDTH) -> Data
     return with_prev.where(cond).select("seq", "previous_seq")
 
 
-def out_of_order_lines(scrobbles: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
+def out_of_order_lines(scrobbles: DataFrame, width: int | Spans = DEFAULT_WIDTH) -> DataFrame:
     """Lines whose play time is later than the same user's preceding readable line."""
     timed = scrobbles.where(~is_missing("user_key")).select(
         "seq", "user_key", parse_play_time("played_text").alias("played_at")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tunelog import session
 from tunelog.functions import blank_to_null, fold_name, is_missing, log_user_id, parse_play_time
 from tunelog.model import ListeningTables
-from tunelog.operators.ordered import DEFAULT_WIDTH, number_rows
+from tunelog.operators.ordered import DEFAULT_WIDTH, Spans, number_rows
 
 
 @dataclass(frozen=True)
@@ -80,7 +80,7 @@ class RecoveredPlays:
     lost: int
 
 
-def recover_keyless_plays(t: ListeningTables, scrobbles: DataFrame, width: int = DEFAULT_WIDTH) -> RecoveredPlays:
+def recover_keyless_plays(t: ListeningTables, scrobbles: DataFrame, width: int | Spans = DEFAULT_WIDTH) -> RecoveredPlays:
     """Win back the log lines without a track key, which the cleaning drops, by their artist and title.
 
     A line gets the track whose first kept line has the same names (up to case and accents), the smallest id of several.

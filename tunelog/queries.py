@@ -17,9 +17,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from tunelog.functions.times import utc_instant
-from tunelog.model import ListeningTables, RawInputs, kept_lines, seq_width, tables_from_dir
+from tunelog.model import ListeningTables, RawInputs, kept_lines, tables_from_dir
 from tunelog.operators import approx, erasure, feed, integrity
 from tunelog.operators import profiles as profiles_ops
+from tunelog.operators.ordered import fitting_chunks
 from tunelog.plans import audience, audience_script, log_quality, privacy, refresh, repair, reports, returning, taste, warehouse
 from tunelog.session import fresh_dir, materialise, shared_dir
 from tunelog.sources import catalog
@@ -180,12 +181,12 @@ def log_line_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def repeated_scrobbles(spark: SparkSession, base_dir: str) -> DataFrame:
     scrobbles = read_table(spark, base_dir, "scrobbles")
-    return log_quality.repeated_scrobbles(scrobbles, width=seq_width(scrobbles))
+    return log_quality.repeated_scrobbles(scrobbles, width=fitting_chunks(scrobbles, "seq"))
 
 
 def out_of_order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     scrobbles = read_table(spark, base_dir, "scrobbles")
-    return log_quality.out_of_order_lines(scrobbles, width=seq_width(scrobbles))
+    return log_quality.out_of_order_lines(scrobbles, width=fitting_chunks(scrobbles, "seq"))
 
 
 def unparseable_play_times(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -455,7 +456,7 @@ def compare_answers_after_refresh(
 def recover_keyless_plays(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Win back lines without a track key; the larger tables and the number of lines still lost are written under ``target``."""
     scrobbles = read_table(spark, base_dir, "scrobbles")
-    found = repair.recover_keyless_plays(tables_from_dir(spark, base_dir, materialise=True), scrobbles, seq_width(scrobbles))
+    found = repair.recover_keyless_plays(tables_from_dir(spark, base_dir, materialise=True), scrobbles, fitting_chunks(scrobbles, "seq"))
     root = target or fresh_dir(spark, "recovered")
     for name in ("artists", "tracks", "plays"):
         found.tables.as_dict()[name].write.mode("errorifexists").parquet(f"{root}/{name}")
