@@ -12,11 +12,12 @@ from tunelog.plans import repair, taste
 CUTOFF = dt.datetime(2009, 1, 1)
 
 
-def test_pairs_across_blocks_match_a_plain_count(spark):
-    # Made-up listens; blocks of 4 ids spread users and artists over several blocks.
+@pytest.mark.parametrize(("many", "worth"), [(6, 1 << 40), (100, 1 << 40), (100, 0), (100, 9)])
+def test_pairs_match_a_plain_count(spark, many, worth):
+    # Made-up listens of 6 or 7 artists each; blocks of 4 ids spread users and artists over several blocks.
     listens = {(u, a) for u in range(11) for a in range(13) if (u * 7 + a * 5) % 4 < 2}
     df = spark.createDataFrame(sorted(listens), "user_id long, artist_id long")
-    got = {(r.a, r.b): r.shared for r in taste.shared_listeners(df, block=4).collect()}
+    got = {(r.a, r.b): r.shared for r in taste.shared_listeners(df, many, 4, worth).collect()}
     fans = {a: {u for u, b in listens if b == a} for a in range(13)}
     want = {(a, b): len(fans[a] & fans[b]) for a in fans for b in fans if a < b and fans[a] & fans[b]}
     assert got == want
