@@ -59,3 +59,9 @@ def test_a_limit_reaches_the_scan(spark, sf0001):
 @pytest.mark.parametrize("name", ["duplicate_keys", "null_keys", "overlong_values"])
 def test_integrity_checks_read_tables_built_once(spark, sf0001, name):
     assert "Window" not in plan(getattr(queries, name)(spark, sf0001))
+
+
+@pytest.mark.parametrize("name", ["clean_users", "users_per_country", "mean_user_age"])
+def test_questions_about_users_leave_the_log_alone(spark, sf0001, name, monkeypatch):
+    monkeypatch.setattr("tunelog.model.fitting_chunks", None)  # would read it
+    assert "scrobbles" not in plan(getattr(queries, name)(spark, sf0001))

@@ -15,9 +15,7 @@ from pyspark.sql import functions as F
 # Play times are written as 2009-05-04T23:08:57Z; the Z is a literal letter.
 PLAY_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
 # Signup dates are written as 'Aug 3, 2006': month abbreviation, day, year.
-SIGNUP_SHAPE = r"^(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) ([0-9]{1,2}), ([0-9]{4})$"
-# The twelve English month abbreviations in calendar order, three letters each.
-MONTH_ABBREVIATIONS = "JanFebMarAprMayJunJulAugSepOctNovDec"
+SIGNUP_SHAPE = r"^(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) [0-9]{1,2}, [0-9]{4}$"
 # Ages are an optionally signed run of decimal digits.
 AGE_SHAPE = r"^[+-]?[0-9]+$"
 
@@ -71,12 +69,7 @@ def play_time_unreadable(played_text: Column | str) -> Column:
 def parse_signup_date(signup_text: Column | str) -> Column:
     """Signup date from text such as 'Aug 3, 2006'; NULL when empty or not a real date."""
     text = _col(signup_text)
-    month = F.regexp_extract(text, SIGNUP_SHAPE, 1)
-    day = F.regexp_extract(text, SIGNUP_SHAPE, 2)
-    year = F.regexp_extract(text, SIGNUP_SHAPE, 3)
-    month_no = ((F.call_function("instr", F.lit(MONTH_ABBREVIATIONS), month) + 2) / 3).cast("int")
-    iso = F.concat_ws("-", year, F.lpad(month_no.cast("string"), 2, "0"), F.lpad(day, 2, "0"))
-    return F.when(text.rlike(SIGNUP_SHAPE), F.try_to_date(iso, "yyyy-MM-dd"))
+    return F.when(text.rlike(SIGNUP_SHAPE), F.try_to_date(text, "MMM d, yyyy"))
 
 
 def signup_date_unreadable(signup_text: Column | str) -> Column:

@@ -17,10 +17,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from tunelog.functions.times import utc_instant
-from tunelog.model import ListeningTables, RawInputs, kept_lines, tables_from_dir
+from tunelog.model import ListeningTables, RawInputs, kept_lines, normalise, tables_from_dir
 from tunelog.operators import approx, erasure, feed, integrity
 from tunelog.operators import profiles as profiles_ops
-from tunelog.operators.ordered import fitting_chunks
+from tunelog.operators.ordered import DEFAULT_WIDTH, fitting_chunks
 from tunelog.plans import audience, audience_script, log_quality, privacy, refresh, repair, reports, returning, taste, warehouse
 from tunelog.session import fresh_dir, materialise, shared_dir
 from tunelog.sources import catalog
@@ -43,10 +43,15 @@ def _stored_tables(spark: SparkSession, base_dir: str) -> ListeningTables:
     return replace(t, plays=materialise(t.plays, "plays"))
 
 
+def _tables_for_users(spark: SparkSession, base_dir: str) -> ListeningTables:
+    """The tables for questions about users alone, which never touch the log, not even to size its chunks."""
+    return normalise(RawInputs.from_dir(spark, base_dir), width=DEFAULT_WIDTH)
+
+
 # --- normalised tables -------------------------------------------------------
 
 def clean_users(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tables_from_dir(spark, base_dir).users
+    return _tables_for_users(spark, base_dir).users
 
 
 def clean_artists(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -134,11 +139,11 @@ def plays_by_country_and_gender(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def users_per_country(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.users_per_country(tables_from_dir(spark, base_dir))
+    return reports.users_per_country(_tables_for_users(spark, base_dir))
 
 
 def mean_user_age(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.mean_user_age(tables_from_dir(spark, base_dir))
+    return reports.mean_user_age(_tables_for_users(spark, base_dir))
 
 
 def plays_by_age_band(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -327,7 +332,7 @@ def approx_top_tracks_by_listeners(spark: SparkSession, base_dir: str, k: int =
 
 
 def approx_users_per_country(spark: SparkSession, base_dir: str) -> DataFrame:
-    return approx.approx_users_per_country(tables_from_dir(spark, base_dir))
+    return approx.approx_users_per_country(_tables_for_users(spark, base_dir))
 
 
 def approx_distinct_tracks_per_user(spark: SparkSession, base_dir: str) -> DataFrame:
