@@ -41,6 +41,20 @@ def test_all_neighbours_count_if_asked(spark):
     assert {(r.artist_id, r.similar_artist_id) for r in taste.similar(listens, 1, 1).collect()} == {(1, 2), (2, 1), (3, 1)}
 
 
+def test_nearest_artists_are_chosen_where_pairs_are_counted(spark):
+    # Made-up listens of 30 users and 40 artists, with many equal similarities.
+    listens = {(u * 9_000 - 20_000, a) for u in range(30) for a in range(40) if (u * u + a * 3 + u * a) % 7 < 3}
+    found = taste.similar(spark.createDataFrame(sorted(listens), "user_id long, artist_id long"), 4, 3)
+    fans = {a: {u for u, b in listens if b == a} for a in range(40)}
+    want = {}
+    for a in fans:
+        near = [(-len(fans[a] & fans[b]) / len(fans[a] | fans[b]), b, len(fans[a] & fans[b])) for b in fans if b != a]
+        want |= {(a, i): (b, n, -s) for i, (s, b, n) in enumerate(sorted(x for x in near if x[2] >= 3)[:4], 1)}
+    assert {(r.artist_id, r.rank): (r.similar_artist_id, r.shared, r.similarity) for r in found.collect()} == want
+    # Listens are never joined with each other, which would make a row of every pair of every listener.
+    assert "Join Inner" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_recommendations_find_later_plays(spark, sf001):
     t = tables_from_dir(spark, sf001, materialise=True)
     rows = {tuple(r) for r in taste.recommend_artists(t, CUTOFF).select("user_id", "artist_id").collect()}
