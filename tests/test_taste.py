@@ -55,6 +55,16 @@ def test_nearest_artists_are_chosen_where_pairs_are_counted(spark):
     assert "Join Inner" not in found._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_scores_by_neighbours_equal_those_by_joins(spark):
+    # Made-up tastes; artist 90 is near to none, and user 5 has played all but one.
+    plays = [(u, a, 1 + (u * a) % 5) for u in range(12) for a in range(15) if (u + 2 * a) % 5 < 2 or u == 5 and a] + [(3, 90, 2)]
+    near = [(a, b, 1 / (1 + abs(a - b))) for a in range(15) for b in range(15) if a != b and (a + b) % 4]
+    tastes = spark.createDataFrame(plays, "user_id long, artist_id long, plays long")
+    near = spark.createDataFrame(near, "artist_id long, similar_artist_id long, similarity double")
+    by_neighbours, by_all = (sorted(map(tuple, f(tastes, near, 3).collect())) for f in (taste._by_neighbours, taste._by_all))
+    assert by_neighbours == by_all and len(by_all) > 12
+
+
 def test_recommendations_find_later_plays(spark, sf001):
     t = tables_from_dir(spark, sf001, materialise=True)
     rows = {tuple(r) for r in taste.recommend_artists(t, CUTOFF).select("user_id", "artist_id").collect()}
