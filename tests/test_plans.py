@@ -44,6 +44,18 @@ def test_first_lines_are_found_without_sorting(spark, sf0001, name):
     assert "SortAggregate" not in plan(getattr(queries, name)(spark, sf0001))
 
 
+@pytest.mark.parametrize("name", ["clean_artists", "clean_tracks"])
+def test_names_are_found_without_joining_lines(spark, sf0001, name):
+    assert "[seq#" not in "".join(line for line in plan(getattr(queries, name)(spark, sf0001)).splitlines() if "Join" in line)
+
+
+def test_lines_are_put_in_order_without_their_texts(spark, sf0001):
+    # The numbering's sort comes after ids and times took the place of keys.
+    text = plan(queries.clean_plays(spark, sf0001))
+    window = next(line for line in text.splitlines() if "Window" in line and "__chunk" in line and "seq" in line and "first_seq" not in line)
+    assert "user_key" not in window and text.index(window) < text.index("track_key#")
+
+
 def test_plays_need_no_artist(spark, sf0001):
     assert "artist_key" not in plan(queries.clean_plays(spark, sf0001))
 

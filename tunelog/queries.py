@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,7 +21,7 @@ from tunelog.operators import approx, erasure, feed, integrity
 from tunelog.operators import profiles as profiles_ops
 from tunelog.operators.ordered import DEFAULT_WIDTH, fitting_chunks
 from tunelog.plans import audience, audience_script, log_quality, privacy, refresh, repair, reports, returning, taste, warehouse
-from tunelog.session import fresh_dir, materialise, shared_dir
+from tunelog.session import fresh_dir, shared_dir
 from tunelog.sources import catalog
 from tunelog.sources.tables import read_table
 from tunelog.streaming.merge import merge_feed_batch, new_plays, publish_base
@@ -39,8 +38,7 @@ DATABASE = "listening"
 
 def _stored_tables(spark: SparkSession, base_dir: str) -> ListeningTables:
     """The four tables built once and stored, for queries that read them many times."""
-    t = tables_from_dir(spark, base_dir, materialise=True)
-    return replace(t, plays=materialise(t.plays, "plays"))
+    return tables_from_dir(spark, base_dir, materialise=True)
 
 
 def _tables_for_users(spark: SparkSession, base_dir: str) -> ListeningTables:
