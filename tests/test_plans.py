@@ -56,6 +56,12 @@ def test_lines_are_put_in_order_without_their_texts(spark, sf0001):
     assert "user_key" not in window and text.index(window) < text.index("track_key#")
 
 
+def test_a_task_sketches_few_users(spark, sf0001):
+    # Plays are dealt by user before the first sketches are made.
+    sketches = plan(queries.approx_distinct_tracks_per_user(spark, sf0001)).split("partial_approx_count_distinct")[1]
+    assert "hashpartitioning(user_id" in sketches.split("Scan")[0]
+
+
 def test_plays_need_no_artist(spark, sf0001):
     assert "artist_key" not in plan(queries.clean_plays(spark, sf0001))
 
