@@ -56,6 +56,11 @@ def test_lines_are_put_in_order_without_their_texts(spark, sf0001):
     assert "user_key" not in window and text.index(window) < text.index("track_key#")
 
 
+def test_repeated_lines_are_found_without_their_texts(spark, sf0001):
+    text = plan(queries.repeated_scrobbles(spark, sf0001))
+    assert not any("track_name" in line for line in text.splitlines() if "Window" in line or "Sort" in line)
+
+
 def test_a_task_sketches_few_users(spark, sf0001):
     # Plays are dealt by user before the first sketches are made.
     sketches = plan(queries.approx_distinct_tracks_per_user(spark, sf0001)).split("partial_approx_count_distinct")[1]

@@ -44,13 +44,11 @@ def log_line_summary(scrobbles: DataFrame) -> DataFrame:
 
 def repeated_scrobbles(scrobbles: DataFrame, width: int | Spans = DEFAULT_WIDTH) -> DataFrame:
     """Lines whose six fields equal those of the line just before them in ``seq`` order."""
-    lines = scrobbles.select("seq", *RAW_LOG_FIELDS)
-    with_prev = previous_within(lines, [], "seq", RAW_LOG_FIELDS, prefix="previous_", width=width)
-    same = [F.col(c).eqNullSafe(F.col("previous_" + c)) for c in RAW_LOG_FIELDS]
-    cond = F.col("previous_seq").isNotNull()
-    for s in same:
-        cond = cond & s
-    return with_prev.where(cond).select("seq", "previous_seq")
+    # Neighbours are compared by digest, so that short rows are put in order. No field holds a tab or a line break, which stands for NULL.
+    content = F.concat_ws("\t", *[F.coalesce(c, F.lit("\n")) for c in RAW_LOG_FIELDS])
+    lines = scrobbles.select("seq", F.unhex(F.sha2(content, 256)).alias("digest"))
+    with_prev = previous_within(lines, [], "seq", ["digest"], prefix="previous_", width=width)
+    return with_prev.where(F.col("digest") == F.col("previous_digest")).select("seq", "previous_seq")
 
 
 def out_of_order_lines(scrobbles: DataFrame, width: int | Spans = DEFAULT_WIDTH) -> DataFrame:
