@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tunelog import session
 from tunelog.functions import blank_to_null, fold_name, is_missing, log_user_id, parse_play_time
-from tunelog.model import ListeningTables
+from tunelog.model import ListeningTables, first_lines, kept_lines
 from tunelog.operators.ordered import DEFAULT_WIDTH, Spans, number_rows
 
 
@@ -32,8 +32,7 @@ def credit_keyless_tracks(t: ListeningTables, kept: DataFrame) -> CreditedTracks
     the kept log lines.
     """
     pooled = t.artists.where(F.col("artist_key").isNull()).select(F.col("artist_id").alias("pooled_id"))
-    first = kept.groupBy("track_key").agg(F.min("seq").alias("seq"))
-    names = kept.join(first, ["track_key", "seq"], "left_semi").select("track_key", "artist_name")
+    names = first_lines(kept, "track_key", "artist_name").drop("first_seq")
     loose = (
         t.tracks.join(pooled, F.col("artist_id") == F.col("pooled_id"))
         .join(names, "track_key")
@@ -89,10 +88,8 @@ def recover_keyless_plays(t: ListeningTables, scrobbles: DataFrame, width: int |
     """
     names = [fold_name(blank_to_null(c)).alias(f"{c}_key") for c in ("artist_name", "track_name")]
     pair = ["artist_name_key", "track_name_key"]
-    kept = scrobbles.where(~is_missing("track_key"))
-    first = kept.groupBy("track_key").agg(F.min("seq").alias("seq"))
     known = (
-        kept.join(first, ["track_key", "seq"], "left_semi").select("track_key", *names)
+        first_lines(kept_lines(scrobbles), "track_key", "artist_name", "track_name").select("track_key", *names)
         .join(t.tracks.select("track_key", "track_id"), "track_key")
         .groupBy(*pair).agg(F.min("track_id").alias("known_id"))
     )
