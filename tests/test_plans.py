@@ -2,7 +2,8 @@
 
 import pytest
 
-from tunelog import queries
+from tests.tiny import tiny_raw
+from tunelog import model, queries, session
 
 NAMES = ["clean_plays", "top_tracks_by_listeners", "plays_by_country", "listeners_per_artist", "repeated_scrobbles",
          "out_of_order_lines", "older_users_total_share", "parse_feed_lines"]
@@ -88,3 +89,27 @@ def test_integrity_checks_read_tables_built_once(spark, sf0001, name):
 def test_questions_about_users_leave_the_log_alone(spark, sf0001, name, monkeypatch):
     monkeypatch.setattr("tunelog.model.fitting_chunks", None)  # would read it
     assert "scrobbles" not in plan(getattr(queries, name)(spark, sf0001))
+
+
+def test_stored_plays_find_their_tracks_where_the_lines_are(spark, monkeypatch):
+    plans, materialise = {}, session.materialise
+
+    def watched(df, purpose):
+        plans[purpose] = plan(df)
+        return materialise(df, purpose)
+
+    def plays():
+        rows = model.normalise(tiny_raw(spark), materialise=True).plays.collect()
+        return sorted(rows), next(line for line in plans["plays"].splitlines() if "Join" in line and "t_key" in line)
+
+    monkeypatch.setattr(session, "materialise", watched)
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the catalogue were large
+    try:
+        sent, join = plays()
+        assert "BroadcastHashJoin" in join
+        monkeypatch.setattr(model, "MOST_SENT", 0)
+        shuffled, join = plays()
+        assert "SortMergeJoin" in join and shuffled == sent
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
