@@ -29,7 +29,7 @@ def run_ingest(spark: SparkSession, base_dir: str, feed_source: str, store_root:
     """Publish the base tables (unless already there) and ingest the feed stream to its end."""
     store = FeedStore(spark, store_root)
     if publish and not store.has(0):
-        publish_base(store, tables_from_dir(spark, base_dir, materialise=True))
+        publish_base(store, tables_from_dir(spark, base_dir, materialise=True, plays_read_once=True))
     feed = ingest.read_feed_stream(spark, feed_source, max_files_per_trigger)
     ingest.start_feed_ingest(store, feed, checkpoint).awaitTermination()
     return store
