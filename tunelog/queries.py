@@ -304,7 +304,7 @@ def erasure_impact(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- integrity -----------------------------------------------------------------------
 
 def duplicate_keys(spark: SparkSession, base_dir: str) -> DataFrame:
-    return integrity.duplicate_keys(_stored_tables(spark, base_dir))
+    return integrity.duplicate_keys(tables_from_dir(spark, base_dir, materialise=True, plays_read_once=True))
 
 
 def null_keys(spark: SparkSession, base_dir: str) -> DataFrame:
