compare_answers_after_refresh: share counts between the nine questions

Symptom: each of the nine audience questions scans the plays by itself, some twice, and the comparison asks them of two versions of the tables.
Evidence: on the profiler's larger input (3.4 million log lines) the job read 84.9 million rows and shuffled 817 MB.
Fix: the plays of each user are counted once and stored for the five questions that count them; the listeners of the artists asked about are found once for three more. answer_audience_questions uses the same code; it was not measured before the change.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2406 -> 1982 s, shuffle 6.56 -> 5.33 GB, spill 0.00 -> 0.00 GB, read 8.06 -> 5.39 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 438 -> 438 MB; at 6 GB of input CPU 11555 -> 8417 s, shuffle 57.93 -> 41.34 GB, spill 2.62 -> 2.32 GB, read 46.84 -> 32.22 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 1283 -> 1283 MB; with hot keys, at 1 GB of input CPU 2312 -> 1979 s, shuffle 6.41 -> 5.01 GB, spill 0.00 -> 0.00 GB, read 7.41 -> 5.05 GB, longest task 23 -> 25 s, peak JVM execution memory of a task 371 -> 371 MB.

@@ -19,6 +19,7 @@ from tunelog.plans.common import (
     half_up_share,
     half_up_units,
     label_or_unknown,
+    play_count,
     plays_per_user,
     tracks_of_artist_named,
 )
@@ -105,7 +106,7 @@ def _older_user_plays(t: ListeningTables) -> tuple[DataFrame, DataFrame]:
         .select("user_id")
     )
     per_user = plays_per_user(t.plays).join(older, "user_id", "left_semi")
-    total = t.plays.agg(F.count(F.lit(1)).alias("__total"))
+    total = t.plays.agg(play_count(t.plays).alias("__total"))
     return per_user, total
 
 

@@ -2,29 +2,40 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunelog import session
 from tunelog.model import ListeningTables
 from tunelog.plans import audience
+from tunelog.plans.common import plays_per_user, tracks_of_artist_named
 
 DEFAULT_ARTIST = "Glass Collective"
 
 
 def answers(t: ListeningTables, artist: str, gender_artist: str, country: str, country_artist: str) -> dict[str, DataFrame]:
-    """The answer to each question, by its name: one number, or rows of an item and its number."""
+    """The answer to each question, by its name: one number, or rows of an item and its number.
+
+    Questions that count a user's plays share one stored count, and those about artists the stored listeners of these artists,
+    so plays are read three times for all nine.
+    """
+    counted = replace(t, plays=session.materialise(plays_per_user(t.plays), "plays-per-user"))
+    named = [tracks_of_artist_named(t, name) for name in dict.fromkeys((artist, gender_artist, country_artist))]
+    heard = t.plays.join(reduce(DataFrame.union, named), "track_id", "left_semi").select("track_id", "user_id").distinct()
+    of_artists = replace(t, plays=session.materialise(heard, "artist-listeners"))
     return {
-        "artist_listeners": audience.artist_listeners(t, artist),
-        "artist_listeners_by_gender": audience.artist_listeners_by_gender(t, gender_artist, "f"),
-        "country_or_artist_users": audience.country_or_artist_users(t, country, country_artist),
-        "mean_plays_per_user": audience.mean_plays_per_user(t),
-        "users_above_mean_plays": audience.users_above_mean_plays(t),
-        "plays_by_country": audience.plays_by_country(t),
+        "artist_listeners": audience.artist_listeners(of_artists, artist),
+        "artist_listeners_by_gender": audience.artist_listeners_by_gender(of_artists, gender_artist, "f"),
+        "country_or_artist_users": audience.country_or_artist_users(of_artists, country, country_artist),
+        "mean_plays_per_user": audience.mean_plays_per_user(counted),
+        "users_above_mean_plays": audience.users_above_mean_plays(counted),
+        "plays_by_country": audience.plays_by_country(counted),
         "top_tracks_by_listeners": audience.top_tracks_by_listeners(t),
-        "older_user_shares": audience.older_user_shares(t),
-        "older_users_total_share": audience.older_users_total_share(t),
+        "older_user_shares": audience.older_user_shares(counted),
+        "older_users_total_share": audience.older_users_total_share(counted),
     }
 
 

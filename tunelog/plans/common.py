@@ -15,9 +15,14 @@ from tunelog.functions import fold_name
 from tunelog.model import ListeningTables
 
 
+def play_count(plays: DataFrame) -> Column:
+    """How many plays there are in a group of ``plays``: one per row, or the sum of ``plays`` where rows were counted before."""
+    return F.coalesce(F.sum("plays"), F.lit(0)) if "plays" in plays.columns else F.count(F.lit(1))
+
+
 def plays_per_user(plays: DataFrame) -> DataFrame:
     """(user_id, plays): one row per user id, NULL ids forming one row."""
-    return plays.groupBy("user_id").agg(F.count(F.lit(1)).alias("plays"))
+    return plays.groupBy("user_id").agg(play_count(plays).alias("plays"))
 
 
 def plays_per_track_user(plays: DataFrame) -> DataFrame:
