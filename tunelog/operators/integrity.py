@@ -103,15 +103,13 @@ def violation_report(t: ListeningTables, malformed_users: DataFrame, malformed_p
     for name in TABLE_ORDER:
         df = tables[name]
         key = PRIMARY_KEYS[name]
-        dup_ids = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__c")).where("__c > 1")
-        counts.append(
-            dup_ids.agg(F.coalesce(F.sum("__c"), F.lit(0)).cast("long").alias("violations"))
-            .select(F.lit(name).alias("table_name"), F.lit("duplicate_key").alias("check"), "violations")
-        )
-        counts.append(
-            df.agg(F.count(F.when(F.col(key).isNull(), 1)).cast("long").alias("violations"))
-            .select(F.lit(name).alias("table_name"), F.lit("null_key").alias("check"), "violations")
-        )
+        # Rows are counted per id, NULL among them, which answers both checks in one pass over the table.
+        per_id = df.groupBy(key).agg(F.count(F.lit(1)).alias("__c"))
+        found = per_id.agg(
+            F.sum(F.when(F.col(key).isNotNull() & (F.col("__c") > 1), F.col("__c"))).alias("duplicate_key"),
+            F.sum(F.when(F.col(key).isNull(), F.col("__c"))).alias("null_key"),
+        ).unpivot([], ["duplicate_key", "null_key"], "check", "violations")
+        counts.append(found.select(F.lit(name).alias("table_name"), "check", F.coalesce("violations", F.lit(0)).cast("long").alias("violations")))
         refs = [(c, p, pc) for ch, c, p, pc in FOREIGN_KEYS if ch == name]
         if refs:
             dangling = F.lit(False)

@@ -120,5 +120,10 @@ def find_complete_stage(spark: SparkSession, staged_root: str, fingerprint: dict
     return None if best is None else (best[0], best[1])
 
 
+def read_reports(spark: SparkSession, run_dir: str) -> dict[str, DataFrame]:
+    """The reports that were stored with a stage, by name."""
+    return {name: spark.read.parquet(f"{run_dir}/reports/{name}") for name in session.list_dirs(spark, f"{run_dir}/reports")}
+
+
 def read_stage(spark: SparkSession, run_dir: str) -> ListeningTables:
     return ListeningTables(**{n: read_staged(spark, f"{run_dir}/{n}", TABLE_SCHEMAS[n]) for n in TABLE_ORDER})
