@@ -93,24 +93,27 @@ def recover_keyless_plays(t: ListeningTables, scrobbles: DataFrame, width: int |
         .join(t.tracks.select("track_key", "track_id"), "track_key")
         .groupBy(*pair).agg(F.min("track_id").alias("known_id"))
     )
-    keyless = scrobbles.where(is_missing("track_key"))
+    keyless = scrobbles.where(is_missing("track_key")).select("seq", "user_key", "played_text", "artist_name", "track_name", *names)
+    keyless = session.materialise(keyless, "keyless-lines")
     nameless = is_missing("artist_name") | is_missing("track_name")
-    lines = keyless.where(~nameless).select("seq", "user_key", "played_text", "artist_name", "track_name", *names)
-    lines = session.materialise(lines.join(known, pair, "left"), "keyless-lines")
+    lines = keyless.where(~nameless)
+    # Tracks are looked up per pair of names, so that few rows meet the known ones.
+    pairs = lines.groupBy(*pair).agg(F.min(F.struct("seq", "artist_name", "track_name")).alias("first"))
+    pairs = session.materialise(pairs.select(*pair, "first.*").join(known, pair, "left"), "keyless-titles")
 
-    def following(df: DataFrame, order: str, column: str, existing: DataFrame) -> DataFrame:
-        return number_rows(df, order, column, width, start=(existing.agg(F.max(column)).first()[0] or 0) + 1)
+    def following(df: DataFrame, order: str, column: str, existing: DataFrame, counted: DataFrame | None = None) -> DataFrame:
+        return number_rows(df, order, column, width, start=(existing.agg(F.max(column)).first()[0] or 0) + 1, counted=counted)
 
-    unknown = lines.where("known_id IS NULL").groupBy(*pair).agg(F.min(F.struct("seq", "artist_name", "track_name")).alias("first"))
-    new_tracks = session.materialise(following(unknown.select(*pair, "first.*"), "seq", "track_id", t.tracks), "new-tracks")
+    unknown = pairs.where("known_id IS NULL").drop("known_id")
+    new_tracks = session.materialise(following(unknown, "seq", "track_id", t.tracks), "new-tracks")
     owners = t.artists.groupBy(fold_name("artist_name").alias("artist_name_key")).agg(F.min("artist_id").alias("artist_id"))
     unowned = new_tracks.join(owners, "artist_name_key", "left_anti").groupBy("artist_name_key")
     new_artists = following(unowned.agg(F.min(F.struct("seq", "artist_name")).alias("first")).select("artist_name_key", "first.*"), "seq", "artist_id", t.artists)
     new_artists = session.materialise(new_artists, "new-artists")
     owners = owners.unionByName(new_artists.select("artist_name_key", "artist_id"))
 
-    placed = lines.join(new_tracks.select(*pair, F.col("track_id").alias("new_id")), pair, "left")
-    numbered = following(placed, "seq", "play_id", t.plays)
+    found = pairs.select(*pair, "known_id").join(new_tracks.select(*pair, F.col("track_id").alias("new_id")), pair, "left")
+    numbered = following(lines.join(found, pair, "left"), "seq", "play_id", t.plays, counted=lines)
     recovered = session.materialise(
         numbered.select(
             "seq", "play_id", log_user_id("user_key").alias("user_id"), F.coalesce("known_id", "new_id").alias("track_id"),

@@ -459,7 +459,8 @@ def compare_answers_after_refresh(
 def recover_keyless_plays(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Win back lines without a track key; the larger tables and the number of lines still lost are written under ``target``."""
     scrobbles = read_table(spark, base_dir, "scrobbles")
-    found = repair.recover_keyless_plays(tables_from_dir(spark, base_dir, materialise=True), scrobbles, fitting_chunks(scrobbles, "seq"))
+    width = fitting_chunks(scrobbles, "seq")
+    found = repair.recover_keyless_plays(tables_from_dir(spark, base_dir, materialise=True, width=width), scrobbles, width)
     root = target or fresh_dir(spark, "recovered")
     for name in ("artists", "tracks", "plays"):
         found.tables.as_dict()[name].write.mode("errorifexists").parquet(f"{root}/{name}")
