@@ -79,17 +79,20 @@ class RecoveredPlays:
     lost: int
 
 
-def recover_keyless_plays(t: ListeningTables, scrobbles: DataFrame, width: int | Spans = DEFAULT_WIDTH) -> RecoveredPlays:
+def recover_keyless_plays(
+    t: ListeningTables, scrobbles: DataFrame, width: int | Spans = DEFAULT_WIDTH, told: DataFrame | None = None
+) -> RecoveredPlays:
     """Win back the log lines without a track key, which the cleaning drops, by their artist and title.
 
     A line gets the track whose first kept line has the same names (up to case and accents), the smallest id of several.
     Lines that match none share a new track per pair of names, numbered on by first line; its artist is the first with that name,
     or a new one. Existing rows keep their ids and values. Play ids go on in log order.
+    ``told`` are the :func:`~tunelog.model.told_names` of the kept lines, if they are stored.
     """
     names = [fold_name(blank_to_null(c)).alias(f"{c}_key") for c in ("artist_name", "track_name")]
     pair = ["artist_name_key", "track_name_key"]
     known = (
-        first_lines(kept_lines(scrobbles), "track_key", "artist_name", "track_name").select("track_key", *names)
+        first_lines(kept_lines(scrobbles) if told is None else told, "track_key", "artist_name", "track_name").select("track_key", *names)
         .join(t.tracks.select("track_key", "track_id"), "track_key")
         .groupBy(*pair).agg(F.min("track_id").alias("known_id"))
     )

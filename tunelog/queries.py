@@ -16,12 +16,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tunelog.functions.times import utc_instant
-from tunelog.model import ListeningTables, RawInputs, kept_lines, normalise, tables_from_dir
+from tunelog.model import ListeningTables, RawInputs, kept_lines, normalise, tables_from_dir, told_names
 from tunelog.operators import approx, erasure, feed, integrity
 from tunelog.operators import profiles as profiles_ops
 from tunelog.operators.ordered import DEFAULT_WIDTH, fitting_chunks
 from tunelog.plans import audience, audience_script, log_quality, privacy, refresh, repair, reports, returning, taste, warehouse
-from tunelog.session import fresh_dir, shared_dir
+from tunelog.session import fresh_dir, materialise, shared_dir
 from tunelog.sources import catalog
 from tunelog.sources.tables import read_table
 from tunelog.streaming.merge import merge_feed_batch, new_plays, publish_base
@@ -460,7 +460,9 @@ def recover_keyless_plays(spark: SparkSession, base_dir: str, target: str | None
     """Win back lines without a track key; the larger tables and the number of lines still lost are written under ``target``."""
     scrobbles = read_table(spark, base_dir, "scrobbles")
     width = fitting_chunks(scrobbles, "seq")
-    found = repair.recover_keyless_plays(tables_from_dir(spark, base_dir, materialise=True, width=width), scrobbles, width)
+    told = materialise(told_names(kept_lines(scrobbles)), "told-names")
+    tables = tables_from_dir(spark, base_dir, materialise=True, width=width, names=told)
+    found = repair.recover_keyless_plays(tables, scrobbles, width, told)
     root = target or fresh_dir(spark, "recovered")
     for name in ("artists", "tracks", "plays"):
         found.tables.as_dict()[name].write.mode("errorifexists").parquet(f"{root}/{name}")
